@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +40,7 @@ def user_features(
     songs_only: bool = False,
     user_col: str = "userId",
     session_col: str = "sessionId",
+    max_cols: Sequence[str] = (),
 ) -> DataFrame:
     """The nine engagement measures per non-null user, in one scan and two shuffles.
 
@@ -53,7 +54,8 @@ def user_features(
     the user's sessions that have songs (a null session id is one session).
     ``weight`` names a per-row multiplicity column, e.g. oversampling copies.  With
     ``require_all`` only users with every counter at least 1 and a song are kept;
-    otherwise missing counts are 0 and ``songs_persession`` is 0.0.
+    otherwise missing counts are 0 and ``songs_persession`` is 0.0.  ``max_cols``
+    are carried along as the user's maximum (e.g. the churn flag as a user label).
     """
     w = F.lit(1) if weight is None else F.col(weight)
     page = F.col("page")
@@ -65,11 +67,13 @@ def user_features(
             *[F.sum(F.when(page == p, w).otherwise(0)).alias(name) for name, p in counters.items()],
             F.sum(F.when(is_song, w).otherwise(0) if songs_only else w).alias("num_songs"),
             F.sum(F.when(is_song, w).otherwise(0)).alias("_songs"),
+            *[F.max(c).alias(c) for c in max_cols],
         )
     )
     per_user = per_session.groupBy(user_col).agg(
         *[F.sum(name).cast("bigint").alias(name) for name in list(counters) + ["num_songs"]],
         F.avg(F.when(F.col("_songs") > 0, F.col("_songs"))).alias("songs_persession"),
+        *[F.max(c).alias(c) for c in max_cols],
     )
     if require_all:
         keep = F.col("songs_persession").isNotNull()
@@ -80,7 +84,7 @@ def user_features(
         per_user = per_user.fillna({"songs_persession": 0.0})
     ordered = [m for m in MEASURES if m in set(counters) | {"num_songs", "songs_persession"}]
     extra = [c for c in counters if c not in ordered]
-    return per_user.select(user_col, *ordered, *extra)
+    return per_user.select(user_col, *ordered, *extra, *max_cols)
 
 
 def page_counts(df: DataFrame, user_col: str = "userId") -> DataFrame:
