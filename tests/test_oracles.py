@@ -8,19 +8,23 @@ import pkgutil
 import pytest
 
 import churnkit.plans
+import churnkit.streaming
 from tests.oracle import assert_matches_sql
 
 
 def _pairs():
     pairs = []
-    for info in pkgutil.iter_modules(churnkit.plans.__path__):
-        mod = importlib.import_module(f"churnkit.plans.{info.name}")
+    modules = [f"churnkit.plans.{i.name}" for i in pkgutil.iter_modules(churnkit.plans.__path__)]
+    modules += [f"churnkit.streaming.{i.name}" for i in pkgutil.iter_modules(churnkit.streaming.__path__)]
+    for full in modules:
+        mod = importlib.import_module(full)
+        info_name = full.rsplit(".", 1)[1]
         for name in dir(mod):
             if not name.endswith("_SQL") or name.startswith("_"):
                 continue
             job = getattr(mod, name[: -len("_SQL")].lower(), None)
             if callable(job):
-                pairs.append(pytest.param(job, getattr(mod, name), id=f"{info.name}.{job.__name__}"))
+                pairs.append(pytest.param(job, getattr(mod, name), id=f"{info_name}.{job.__name__}"))
     return pairs
 
 
