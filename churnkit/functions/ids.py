@@ -5,11 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An optional sign followed by ASCII digits only; full-width digits, letters and
-# decimal points do not match.
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
-# Leading or trailing ASCII white space.
-_EDGE_SPACE = r"^\s+|\s+$"
+# An optional sign followed by ASCII digits only, with optional surrounding ASCII
+# white space; full-width digits, letters and decimal points do not match.
+_INTEGER_TEXT = r"^\s*([+-]?[0-9]+)\s*$"
 
 
 def parse_user_id(c: Column | str) -> Column:
@@ -20,5 +18,6 @@ def parse_user_id(c: Column | str) -> Column:
     and full-width digits give null.  Never raises, also under ANSI mode.
     """
     col = F.col(c) if isinstance(c, str) else c
-    text = F.regexp_replace(col, _EDGE_SPACE, "")
-    return F.when(text.rlike(_INTEGER_TEXT), text.try_cast("int"))
+    # One pattern both checks the text and extracts the digits ('' without a match),
+    # and try_cast turns '' and out-of-range values into null.
+    return F.regexp_extract(col, _INTEGER_TEXT, 1).try_cast("int")
