@@ -21,6 +21,7 @@ from churnkit.functions import (
     parse_user_id,
     state_of,
 )
+from churnkit.operators.cleaning import CHURN_PAGES
 from churnkit.operators.explore import activity_by, distinct_values, preview, profile, ranked, value_counts
 from churnkit.operators.sampling import class_ratio as class_ratio_of
 from churnkit.operators.sampling import oversample, ratio_of, sample_rows
@@ -301,8 +302,10 @@ def preview_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def churn_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every churn event of the working log, repeats kept."""
+    # Filtering on the churn pages themselves, rather than on the derived flag, lets
+    # the predicate reach the Parquet scan and skip row groups without churn events.
     w = working_log(spark, tables_dir)
-    return w.where(F.col("churn") == 1).select("userId", "sessionId", "ts", "page", "level", "auth")
+    return w.where(F.col("page").isin(list(CHURN_PAGES))).select("userId", "sessionId", "ts", "page", "level", "auth")
 
 
 CHURN_EVENTS_SQL = "WITH " + WORKING_LOG_CTE + """

@@ -16,7 +16,8 @@ from pyspark.sql import types as T
 
 from churnkit.functions import is_millis, parse_user_id
 from churnkit.operators.cleaning import churn_flag
-from churnkit.sources.storage import work_path
+from churnkit.sources.storage import is_directory, work_path
+from churnkit.sources.tables import table_path
 from churnkit.streaming.landing import landing_stream, read_appended, read_latest, run_to_end, valid_stream
 
 FEED_TABLE = "event_lines"
@@ -24,8 +25,18 @@ FEED_TABLE = "event_lines"
 LATE_LINE_ALLOWANCE = "7 days"
 
 
-def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return valid_stream(landing_stream(spark, tables_dir, glob=f"{FEED_TABLE}.parquet"))
+def feed(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Valid events of the landing table of ``tables_dir``, read as a stream.
+
+    The table may be a folder of Parquet files, where new files are new arrivals,
+    or a single Parquet file.
+    """
+    path = table_path(tables_dir, FEED_TABLE)
+    if is_directory(spark, path):
+        lines = landing_stream(spark, path, max_files_per_trigger=max_files_per_trigger)
+    else:
+        lines = landing_stream(spark, tables_dir, glob=os.path.basename(path), max_files_per_trigger=max_files_per_trigger)
+    return valid_stream(lines)
 
 
 def _paths(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:
@@ -41,7 +52,7 @@ def page_counts_stream(events: DataFrame) -> DataFrame:
 def streaming_page_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running page counts over the landing stream."""
     out, ck = _paths(spark, tables_dir, "page_counts")
-    run_to_end(page_counts_stream(_feed(spark, tables_dir)), out, ck, "update")
+    run_to_end(page_counts_stream(feed(spark, tables_dir)), out, ck, "update")
     schema = T.StructType([T.StructField("page", T.StringType()), T.StructField("count", T.LongType())])
     return read_latest(spark, out, schema, ["page"])
 
@@ -64,7 +75,7 @@ def churn_alerts_stream(events: DataFrame) -> DataFrame:
 def streaming_churn_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Churn events of the landing stream, each emitted once."""
     out, ck = _paths(spark, tables_dir, "churn_alerts")
-    run_to_end(churn_alerts_stream(_feed(spark, tables_dir)), out, ck, "append")
+    run_to_end(churn_alerts_stream(feed(spark, tables_dir)), out, ck, "append")
     schema = T.StructType(
         [
             T.StructField("userId_raw", T.StringType()),
@@ -98,7 +109,7 @@ def hourly_plays_stream(events: DataFrame, allowance: str = LATE_LINE_ALLOWANCE)
 def streaming_hourly_song_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Song plays per UTC hour over the landing stream."""
     out, ck = _paths(spark, tables_dir, "hourly_song_plays")
-    run_to_end(hourly_plays_stream(_feed(spark, tables_dir)), out, ck, "update")
+    run_to_end(hourly_plays_stream(feed(spark, tables_dir)), out, ck, "update")
     schema = T.StructType([T.StructField("window_start", T.TimestampType()), T.StructField("plays", T.LongType())])
     return read_latest(spark, out, schema, ["window_start"])
 
@@ -126,7 +137,7 @@ def user_counters_stream(events: DataFrame) -> DataFrame:
 def streaming_user_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running per-user engagement counters from the landing stream."""
     out, ck = _paths(spark, tables_dir, "user_features")
-    run_to_end(user_counters_stream(_feed(spark, tables_dir)), out, ck, "update")
+    run_to_end(user_counters_stream(feed(spark, tables_dir)), out, ck, "update")
     schema = T.StructType(
         [T.StructField("userId", T.IntegerType()), T.StructField("events", T.LongType())]
         + [T.StructField(c, T.LongType()) for c in STREAM_COUNTERS]
