@@ -7,6 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnkit.sources.storage import checkpoint_root
+
 # Output name of each per-user page counter, and the page it counts (matched exactly).
 COUNTERS = {
     "saved_settings": "Save Settings",
@@ -96,13 +98,28 @@ def page_counts(df: DataFrame, user_col: str = "userId") -> DataFrame:
     )
 
 
-def attach_user_features(events: DataFrame, features: DataFrame, how: str = "inner", key: str = "userId") -> DataFrame:
-    """Attach each user's measures to every event of that user.
+# Largest per-user table that is broadcast to every task (about 100 bytes a row).
+BROADCAST_USER_ROWS = 1_000_000
+
+
+def attach_user_features(
+    events: DataFrame,
+    features: DataFrame,
+    how: str = "inner",
+    key: str = "userId",
+    broadcast_rows: int = BROADCAST_USER_ROWS,
+) -> DataFrame:
+    """Attach each user's measures to every event of that user, in one equi-join.
 
-    One equi-join on the user key.  The feature side has one row per user and grows
-    with the number of users, so no broadcast is forced: adaptive execution turns the
-    join into a broadcast when the feature side is measured small, and otherwise
-    keeps a sort-merge join whose skewed partitions (a user holding a large share of
-    the events) it splits.
+    The per-user table grows with the number of users, so its size is measured
+    rather than assumed: it is checkpointed to the session's checkpoint folder
+    (computed once, lineage cut) and counted.  Up to ``broadcast_rows`` users it is
+    broadcast and the events are never shuffled.  Beyond that the join is a
+    sort-merge join on the user key, never a broadcast of either side, and adaptive
+    execution splits the partitions of users who hold a large share of the events.
     """
-    return events.join(features, key, how)
+    checkpoint_root(features.sparkSession)
+    stored = features.checkpoint(eager=True)
+    if stored.count() <= broadcast_rows:
+        return events.join(F.broadcast(stored), key, how)
+    return events.join(stored.hint("merge"), key, how)

@@ -21,10 +21,19 @@ DAY_TABLE_SCHEMA = T.StructType(
 )
 
 
-def append_once(events: DataFrame, path: str, batch_id: str, ts_col: str = "ts") -> None:
-    """Append a batch of log rows to the day table at ``path``, idempotently."""
+def append_once(events: DataFrame, path: str, batch_id: str, ts_col: str = "ts", cluster: bool = True) -> None:
+    """Append a batch of log rows to the day table at ``path``, idempotently.
+
+    With ``cluster`` the rows are first range-partitioned by (event_day, ts): each
+    write task then holds a contiguous stretch of time and writes files for one or
+    two days, instead of every task writing a small file into every day it saw.
+    Range boundaries come from a sample, so the tasks stay balanced even when one
+    day or one user holds a large share of the rows.
+    """
     cols = [f.name for f in LOG_SCHEMA.fields]
     keyed = events.select(*cols).withColumns({"event_day": epoch_day(ts_col), "batch": F.lit(batch_id)})
+    if cluster:
+        keyed = keyed.repartitionByRange("event_day", ts_col)
     (
         keyed.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
