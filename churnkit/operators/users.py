@@ -94,3 +94,54 @@ def daily_activity(df: DataFrame, user_col: str = "userId") -> DataFrame:
         F.count_distinct(F.col(user_col)).alias("users"),
         F.count_if(F.col("page") == "NextSong").alias("songs"),
     )
+
+
+def tenure_churn(log: DataFrame, days_per_bucket: int = 30, user_col: str = "userId") -> DataFrame:
+    """Churn by account age: users per tenure bucket and how many of them churned.
+
+    A user's tenure runs from registration to their first churn event, or to their
+    last event when they did not churn, and is bucketed by ``days_per_bucket``.
+    Rows without a parsed user or a millisecond ts are ignored; users without a
+    registration time fall in the null bucket.  Users are reduced to one row each
+    first, so no bucket ever holds one user's events.
+    """
+    from churnkit.functions import parse_user_id
+    from churnkit.operators.cleaning import churn_flag
+
+    rows = log.withColumn(user_col, parse_user_id(user_col)).where(F.col(user_col).isNotNull() & is_millis("ts"))
+    churn = churn_flag("page") == 1
+    per_user = rows.groupBy(user_col).agg(
+        F.min("registration").alias("_reg"),
+        F.max(churn_flag("page")).alias("_churned"),
+        F.min(F.when(churn, F.col("ts"))).alias("_churn_ts"),
+        F.max("ts").alias("_last_ts"),
+    )
+    end = F.coalesce(F.col("_churn_ts"), F.col("_last_ts"))
+    bucket = F.floor((end - F.col("_reg")) / F.lit(86_400_000 * days_per_bucket)).cast("int")
+    return per_user.groupBy(bucket.alias("tenure_bucket")).agg(
+        F.count(F.lit(1)).alias("users"),
+        F.count_if(F.col("_churned") == 1).alias("churned_users"),
+    ).withColumn("churn_rate", F.col("churned_users") / F.col("users"))
+
+
+def advert_exposure_churn(df: DataFrame, step: int = 5, user_col: str = "userId", label: str = "churn") -> DataFrame:
+    """Churn by advert exposure: users per band of adverts per 100 songs played.
+
+    Bands are ``step`` wide (0 covers 0 to under ``step`` adverts per 100 songs);
+    users without songs fall in the null band.  One aggregate per user, then one
+    per band.
+    """
+    page = F.col("page")
+    per_user = _known_users(df, user_col).groupBy(user_col).agg(
+        F.count_if(page == "NextSong").alias("_songs"),
+        F.count_if(page == "Roll Advert").alias("_ads"),
+        F.max(F.col(label)).alias("_churned"),
+    )
+    band = F.when(
+        F.col("_songs") > 0,
+        (F.floor(F.col("_ads") * F.lit(100) / F.col("_songs") / F.lit(step)) * F.lit(step)).cast("int"),
+    )
+    return per_user.groupBy(band.alias("ads_per_100_songs")).agg(
+        F.count(F.lit(1)).alias("users"),
+        F.count_if(F.col("_churned") == 1).alias("churned_users"),
+    ).withColumn("churn_rate", F.col("churned_users") / F.col("users"))

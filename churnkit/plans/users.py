@@ -176,3 +176,46 @@ USER_SPLIT_TRAIN_TEST_SQL = "WITH " + WORKING_LOG_CTE + """
 SELECT userId, bucket, CASE WHEN bucket % 100 < 80 THEN 'train' ELSE 'test' END AS split
 FROM (SELECT userId, CAST(concat('0x', substr(md5(CAST(userId AS VARCHAR)), 1, 8)) AS BIGINT) AS bucket
       FROM (SELECT DISTINCT userId FROM w WHERE userId IS NOT NULL))"""
+
+
+def user_tenure_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users and churned users per 30-day band of account age at churn or last activity."""
+    from churnkit.operators.users import tenure_churn
+    from churnkit.plans.common import raw_log
+
+    return tenure_churn(raw_log(spark, tables_dir))
+
+
+USER_TENURE_CHURN_SQL = r"""
+WITH p AS (
+  SELECT CASE WHEN regexp_full_match(regexp_replace(userId, '^\s+|\s+$', '', 'g'), '[+-]?[0-9]+')
+              THEN TRY_CAST(regexp_replace(userId, '^\s+|\s+$', '', 'g') AS INTEGER) END AS uid,
+         registration, ts,
+         CASE WHEN page IN ('Cancellation Confirmation', 'Submit Downgrade') THEN 1 ELSE 0 END AS churn
+  FROM listen_events WHERE ts >= 1000000000000
+),
+u AS (
+  SELECT uid, min(registration) AS reg, max(churn) AS churned,
+         min(CASE WHEN churn = 1 THEN ts END) AS churn_ts, max(ts) AS last_ts
+  FROM p WHERE uid IS NOT NULL GROUP BY uid
+)
+SELECT CAST(floor((coalesce(churn_ts, last_ts) - reg) / 2592000000) AS INTEGER) AS tenure_bucket,
+       count(*) AS users, count_if(churned = 1) AS churned_users, count_if(churned = 1) / count(*) AS churn_rate
+FROM u GROUP BY 1"""
+
+
+def advert_exposure_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users and churned users per band of five adverts per 100 songs."""
+    from churnkit.operators.users import advert_exposure_churn as exposure
+
+    return exposure(working_log(spark, tables_dir))
+
+
+ADVERT_EXPOSURE_CHURN_SQL = "WITH " + WORKING_LOG_CTE + """,
+u AS (
+  SELECT userId, count_if(page = 'NextSong') AS songs, count_if(page = 'Roll Advert') AS ads, max(churn) AS churned
+  FROM w WHERE userId IS NOT NULL GROUP BY userId
+)
+SELECT CASE WHEN songs > 0 THEN CAST(floor(ads * 100 / songs / 5) * 5 AS INTEGER) END AS ads_per_100_songs,
+       count(*) AS users, count_if(churned = 1) AS churned_users, count_if(churned = 1) / count(*) AS churn_rate
+FROM u GROUP BY 1"""

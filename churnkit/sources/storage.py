@@ -43,8 +43,35 @@ def dataset_key(tables_dir: str) -> str:
 
 
 def work_path(spark: SparkSession, tables_dir: str, *parts: str) -> str:
-    """A folder for what jobs over ``tables_dir`` write, under the checkpoint root."""
-    return os.path.join(checkpoint_root(spark), "churnkit", dataset_key(tables_dir), *parts)
+    """A folder for what jobs over ``tables_dir`` write, under the checkpoint root.
+
+    The folder is keyed by the library version and the tables folder, so stream
+    checkpoints and incremental tables keep their state across runs over the same
+    inputs.
+    """
+    from churnkit import __version__
+
+    return os.path.join(checkpoint_root(spark), "churnkit", __version__, dataset_key(tables_dir), *parts)
+
+
+def table_fingerprint(spark: SparkSession, path: str) -> str:
+    """A short key that changes when the file or folder at ``path`` is rewritten.
+
+    Built from its total length and latest modification time, both read from the
+    file system's metadata without reading the data.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return "absent"
+    status = fs.getFileStatus(hpath)
+    length = fs.getContentSummary(hpath).getLength()
+    latest = status.getModificationTime()
+    if status.isDirectory():
+        for child in fs.listStatus(hpath):
+            latest = max(latest, child.getModificationTime())
+    return hashlib.md5(f"{length}:{latest}".encode("utf-8")).hexdigest()[:12]
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
