@@ -47,7 +47,8 @@ def test_state_and_region_code(spark):
     assert rows == [(" NY", "NY"), (" KY-IN", "KY"), (None, None), (None, None), (" B", "B"), ("  NY-NJ", "NY")]
 
 
-# Typical user-agent texts, some wrapped in literal double quotes as they appear in logs.
+# User-agent texts made up for the test in the shape of real ones; some are wrapped in
+# literal double quotes as they appear in logs.
 AGENTS = [
     ('"Mozilla/5.0 (Windows NT 6.1; WOW64) AppleWebKit/537.36 Chrome/36.0.1985.143 Safari/537.36"', "Windows", "Safari"),
     ("Mozilla/5.0 (Macintosh; Intel Mac OS X 10.9; rv:31.0) Gecko/20100101 Firefox/31.0", "Macintosh", "Firefox"),
@@ -78,6 +79,7 @@ def test_time_parts_are_utc(spark):
 
 
 def _log(spark, rows):
+    # Log rows made up for the test; unspecified columns are null.
     defaults = {f.name: None for f in LOG_SCHEMA.fields}
     full = [{**defaults, "auth": "Logged In", "level": "paid", "ts": 1790000000000, **r} for r in rows]
     return spark.createDataFrame([tuple(r[f.name] for f in LOG_SCHEMA.fields) for r in full], LOG_SCHEMA)
