@@ -103,3 +103,16 @@ def top_k_per_group(
 
     w = Window.partitionBy(*keys).orderBy(*order_by)
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
+
+
+def top_risk(pred: DataFrame, k: int = 25, raw_col: str = "rawPrediction", id_col: str | None = None) -> DataFrame:
+    """The ``k`` scored rows with the lowest class-0 raw score, i.e. the most churn-like.
+
+    Sorting on the scalar first raw score (ties by ``id_col`` when given) lets
+    Spark keep a bounded top-k per task instead of sorting all predictions.
+    """
+    from pyspark.ml.functions import vector_to_array
+
+    scored = pred.withColumn("raw0", vector_to_array(raw_col)[0])
+    order = [F.col("raw0").asc()] + ([F.col(id_col).asc()] if id_col else [])
+    return scored.orderBy(*order).limit(k)

@@ -63,9 +63,23 @@ def oversample(df: DataFrame, ratio: int, label: str = "churn") -> DataFrame:
     return replicate(df, copies(ratio, label))
 
 
-def sample_rows(df: DataFrame, fraction: float = 0.2, seed: int = 1234) -> DataFrame:
-    """Seeded Bernoulli sample without replacement; each row kept with ``fraction``."""
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+def sample_rows(df: DataFrame, fraction: float = 0.2, seed: int = 1234, key: str | None = None) -> DataFrame:
+    """Seeded sample without replacement.
+
+    Without ``key`` each row is kept independently with probability ``fraction``
+    (Bernoulli sampling, narrow, no shuffle).  With ``key`` whole keys are kept or
+    dropped by the MD5 bucket of ``seed:key``, which gives the same sample on any
+    cluster and input order, and keeps all rows of a kept key together.
+    """
+    if key is None:
+        return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+    bucket = hash_bucket(F.col(key).cast("string"), salt=str(seed))
+    return df.where(bucket < F.lit(int(fraction * 2**32)))
+
+
+def union_all(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Bag union by column name; duplicates are kept."""
+    return a.unionByName(b)
 
 
 def with_random_split(
