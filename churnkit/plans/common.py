@@ -49,9 +49,9 @@ w AS (
 # The class ratio r and the weighted oversampled log o (W plus copies) as CTEs.
 OVERSAMPLED_LOG_CTE = WORKING_LOG_CTE + r""",
 r AS (
-  SELECT count_if(churn = 0) AS n0, count_if(churn = 1) AS n1,
-         CAST(CASE WHEN count_if(churn = 1) = 0 THEN 1
-                   ELSE greatest(count_if(churn = 0) // count_if(churn = 1), 1) END AS BIGINT) AS ratio
+  SELECT count(*) FILTER (WHERE churn = 0) AS n0, count(*) FILTER (WHERE churn = 1) AS n1,
+         CAST(CASE WHEN count(*) FILTER (WHERE churn = 1) = 0 THEN 1
+                   ELSE greatest(count(*) FILTER (WHERE churn = 0) // count(*) FILTER (WHERE churn = 1), 1) END AS BIGINT) AS ratio
   FROM w
 ),
 o AS (

@@ -114,6 +114,6 @@ p AS (SELECT * REPLACE (
              THEN TRY_CAST(regexp_replace(userId, '^\s+|\s+$', '', 'g') AS INTEGER) END AS userId)
       FROM b)
 SELECT userId, count(*) AS events,
-       {", ".join(f"count_if(page = '{p}') AS {n}" for n, p in USER_COUNTERS.items())},
+       {", ".join(f"count(*) FILTER (WHERE page = '{p}') AS {n}" for n, p in USER_COUNTERS.items())},
        max(ts) AS last_ts
 FROM p WHERE userId IS NOT NULL GROUP BY userId"""

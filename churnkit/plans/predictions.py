@@ -23,8 +23,8 @@ def prediction_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 _COUNTS_CTE = """
 c AS (
   SELECT run_id, model, count(*) AS n,
-         count_if(label = 0) AS s0, count_if(prediction = 0) AS p0, count_if(label = 0 AND prediction = 0) AS t0,
-         count_if(label = 1) AS s1, count_if(prediction = 1) AS p1, count_if(label = 1 AND prediction = 1) AS t1
+         count(*) FILTER (WHERE label = 0) AS s0, count(*) FILTER (WHERE prediction = 0) AS p0, count(*) FILTER (WHERE label = 0 AND prediction = 0) AS t0,
+         count(*) FILTER (WHERE label = 1) AS s1, count(*) FILTER (WHERE prediction = 1) AS p1, count(*) FILTER (WHERE label = 1 AND prediction = 1) AS t1
   FROM churn_predictions WHERE label IS NOT NULL GROUP BY run_id, model
 ),
 m AS (
@@ -55,8 +55,8 @@ SELECT run_id, model, tn, tp, fn, fp,
   CASE WHEN tp + fp = 0 OR tp + fn = 0 THEN 0.0 ELSE tp / (tp + fn) END AS recall
 FROM (
   SELECT run_id, model,
-    count_if(label = 0 AND prediction = 0) AS tn, count_if(label = 1 AND prediction = 1) AS tp,
-    count_if(label = 1 AND prediction = 0) AS fn, count_if(label = 0 AND prediction = 1) AS fp
+    count(*) FILTER (WHERE label = 0 AND prediction = 0) AS tn, count(*) FILTER (WHERE label = 1 AND prediction = 1) AS tp,
+    count(*) FILTER (WHERE label = 1 AND prediction = 0) AS fn, count(*) FILTER (WHERE label = 0 AND prediction = 1) AS fp
   FROM churn_predictions WHERE label IS NOT NULL GROUP BY run_id, model
 )"""
 
@@ -99,5 +99,5 @@ SELECT model, run_id, count(*) AS rows, count(DISTINCT userId) AS users,
   avg(CASE WHEN prediction = 1.0 THEN 1.0 ELSE 0.0 END) AS predicted_rate,
   avg(probability[2]) AS mean_p_churn,
   count(label) AS labelled,
-  CASE WHEN count(label) = 0 THEN NULL ELSE count_if(label = 1.0) / count(label) END AS actual_rate
+  CASE WHEN count(label) = 0 THEN NULL ELSE count(*) FILTER (WHERE label = 1.0) / count(label) END AS actual_rate
 FROM churn_predictions GROUP BY model, run_id ORDER BY model, run_id"""

@@ -27,7 +27,7 @@ def user_churn_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 USER_CHURN_LABELS_SQL = "WITH " + WORKING_LOG_CTE + """
-SELECT userId, CAST(max(churn) AS INTEGER) AS churned, count_if(churn = 1) AS churn_events,
+SELECT userId, CAST(max(churn) AS INTEGER) AS churned, count(*) FILTER (WHERE churn = 1) AS churn_events,
        min(CASE WHEN churn = 1 THEN ts END) AS first_churn_ts
 FROM w WHERE userId IS NOT NULL GROUP BY userId"""
 
@@ -46,8 +46,8 @@ def user_churn_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 USER_CHURN_FEATURES_SQL = "WITH " + WORKING_LOG_CTE + f""",
 s AS (
   SELECT userId, sessionId, max(churn) AS churned,
-         {", ".join(f"count_if(page = '{p}') AS {n}" for n, p in COUNTERS.items())},
-         count_if(page = 'NextSong') AS songs
+         {", ".join(f"count(*) FILTER (WHERE page = '{p}') AS {n}" for n, p in COUNTERS.items())},
+         count(*) FILTER (WHERE page = 'NextSong') AS songs
   FROM w WHERE userId IS NOT NULL GROUP BY userId, sessionId
 )
 SELECT userId, CAST(max(churned) AS DOUBLE) AS label,
@@ -64,7 +64,7 @@ def session_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 SESSION_SUMMARY_SQL = "WITH " + WORKING_LOG_CTE + """
-SELECT userId, sessionId, count(*) AS events, count_if(page = 'NextSong') AS songs,
+SELECT userId, sessionId, count(*) AS events, count(*) FILTER (WHERE page = 'NextSong') AS songs,
        min(ts) AS first_ts, max(ts) AS last_ts, max(ts) - min(ts) AS duration_ms
 FROM w WHERE userId IS NOT NULL AND ts >= 1000000000000 GROUP BY userId, sessionId"""
 
@@ -87,8 +87,8 @@ def level_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 LEVEL_TRANSITIONS_SQL = "WITH " + WORKING_LOG_CTE + """
-SELECT userId, count_if(page = 'Submit Upgrade') AS upgrades, count_if(page = 'Submit Downgrade') AS downgrades,
-       count_if(level = 'paid') AS paid_events, count_if(level = 'free') AS free_events
+SELECT userId, count(*) FILTER (WHERE page = 'Submit Upgrade') AS upgrades, count(*) FILTER (WHERE page = 'Submit Downgrade') AS downgrades,
+       count(*) FILTER (WHERE level = 'paid') AS paid_events, count(*) FILTER (WHERE level = 'free') AS free_events
 FROM w WHERE userId IS NOT NULL GROUP BY userId"""
 
 
@@ -98,8 +98,8 @@ def churned_users_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 CHURNED_USERS_BY_SEGMENT_SQL = "WITH " + WORKING_LOG_CTE + """
-SELECT gender, level, count(*) AS users, count_if(churned = 1) AS churned_users,
-       count_if(churned = 1) / count(*) AS churn_rate
+SELECT gender, level, count(*) AS users, count(*) FILTER (WHERE churned = 1) AS churned_users,
+       count(*) FILTER (WHERE churned = 1) / count(*) AS churn_rate
 FROM (SELECT gender, level, userId, max(churn) AS churned FROM w WHERE userId IS NOT NULL
       GROUP BY gender, level, userId)
 GROUP BY gender, level"""
@@ -132,8 +132,8 @@ def region_churn_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 REGION_CHURN_RATES_SQL = "WITH " + _REGION_CTE + """
-SELECT region, count(*) AS users, count_if(churned = 1) AS churned_users,
-       count_if(churned = 1) / count(*) AS churn_rate
+SELECT region, count(*) AS users, count(*) FILTER (WHERE churned = 1) AS churned_users,
+       count(*) FILTER (WHERE churned = 1) / count(*) AS churn_rate
 FROM (SELECT region, userId, max(churn) AS churned FROM g WHERE userId IS NOT NULL GROUP BY region, userId)
 GROUP BY region"""
 
@@ -145,7 +145,7 @@ def daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 DAILY_ACTIVE_USERS_SQL = "WITH " + WORKING_LOG_CTE + """
 SELECT CAST(to_timestamp((ts // 86400000) * 86400) AS DATE) AS day, count(*) AS events,
-       count(DISTINCT userId) AS users, count_if(page = 'NextSong') AS songs
+       count(DISTINCT userId) AS users, count(*) FILTER (WHERE page = 'NextSong') AS songs
 FROM w WHERE ts >= 1000000000000 GROUP BY 1"""
 
 
@@ -200,7 +200,7 @@ u AS (
   FROM p WHERE uid IS NOT NULL GROUP BY uid
 )
 SELECT CAST(floor((coalesce(churn_ts, last_ts) - reg) / 2592000000) AS INTEGER) AS tenure_bucket,
-       count(*) AS users, count_if(churned = 1) AS churned_users, count_if(churned = 1) / count(*) AS churn_rate
+       count(*) AS users, count(*) FILTER (WHERE churned = 1) AS churned_users, count(*) FILTER (WHERE churned = 1) / count(*) AS churn_rate
 FROM u GROUP BY 1"""
 
 
@@ -213,9 +213,9 @@ def advert_exposure_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 ADVERT_EXPOSURE_CHURN_SQL = "WITH " + WORKING_LOG_CTE + """,
 u AS (
-  SELECT userId, count_if(page = 'NextSong') AS songs, count_if(page = 'Roll Advert') AS ads, max(churn) AS churned
+  SELECT userId, count(*) FILTER (WHERE page = 'NextSong') AS songs, count(*) FILTER (WHERE page = 'Roll Advert') AS ads, max(churn) AS churned
   FROM w WHERE userId IS NOT NULL GROUP BY userId
 )
 SELECT CASE WHEN songs > 0 THEN CAST(floor(ads * 100 / songs / 5) * 5 AS INTEGER) END AS ads_per_100_songs,
-       count(*) AS users, count_if(churned = 1) AS churned_users, count_if(churned = 1) / count(*) AS churn_rate
+       count(*) AS users, count(*) FILTER (WHERE churned = 1) AS churned_users, count(*) FILTER (WHERE churned = 1) / count(*) AS churn_rate
 FROM u GROUP BY 1"""

@@ -18,7 +18,14 @@ from churnkit.functions import is_millis, parse_user_id
 from churnkit.operators.cleaning import churn_flag
 from churnkit.sources.storage import is_directory, work_path
 from churnkit.sources.tables import table_path
-from churnkit.streaming.landing import landing_stream, read_appended, read_latest, run_to_end, valid_stream
+from churnkit.streaming.landing import (
+    landing_stream,
+    read_appended,
+    read_last_batch,
+    read_latest,
+    run_to_end,
+    valid_stream,
+)
 
 FEED_TABLE = "event_lines"
 # How far behind the newest event a late line may be and still count in its window.
@@ -45,16 +52,19 @@ def _paths(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:
 
 
 def page_counts_stream(events: DataFrame) -> DataFrame:
-    """Running count of valid lines per page (null is a page)."""
+    """Running count of valid lines per page (null is a page).
+
+    Pages are a small, fixed vocabulary, so every batch emits the whole table.
+    """
     return events.groupBy("page").agg(F.count(F.lit(1)).alias("count"))
 
 
 def streaming_page_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running page counts over the landing stream."""
     out, ck = _paths(spark, tables_dir, "page_counts")
-    run_to_end(page_counts_stream(feed(spark, tables_dir)), out, ck, "update")
+    run_to_end(page_counts_stream(feed(spark, tables_dir)), out, ck, "complete")
     schema = T.StructType([T.StructField("page", T.StringType()), T.StructField("count", T.LongType())])
-    return read_latest(spark, out, schema, ["page"])
+    return read_last_batch(spark, out, schema)
 
 
 ALERT_KEYS = ("userId_raw", "sessionId", "itemInSession", "ts", "page")
@@ -167,5 +177,5 @@ FROM v WHERE page = 'NextSong' AND ts >= 1000000000000 GROUP BY 1"""
 
 STREAMING_USER_FEATURES_SQL = "WITH " + _valid_lines_cte() + f"""
 SELECT userId, count(*) AS events,
-       {", ".join(f"count_if(page = '{p}') AS {n}" for n, p in STREAM_COUNTERS.items())}
+       {", ".join(f"count(*) FILTER (WHERE page = '{p}') AS {n}" for n, p in STREAM_COUNTERS.items())}
 FROM (SELECT * REPLACE ({_PARSED_USER} AS userId) FROM v) WHERE userId IS NOT NULL GROUP BY userId"""

@@ -4,8 +4,9 @@ The feed is read with a declared schema from a folder of Parquet files of landed
 lines; new files are picked up as they arrive.  Results are written through
 ``foreachBatch`` into one output folder per micro-batch id, overwritten when a
 batch is replayed after a restart; together with the query checkpoint this makes
-every sink exactly-once.  Aggregating jobs emit only changed keys (update mode),
-and the current result is the latest row per key across batches.
+every sink exactly-once.  Aggregates over a small key space emit their whole result
+each batch (complete mode) and the last batch is the answer; aggregates over many
+keys emit only changed keys (update mode) and the answer is each key's latest row.
 """
 
 from __future__ import annotations
@@ -72,6 +73,20 @@ def read_appended(spark: SparkSession, out_path: str, schema: T.StructType) -> D
     return stored.select(*[f.name for f in schema.fields])
 
 
+def read_last_batch(spark: SparkSession, out_path: str, schema: T.StructType) -> DataFrame:
+    """The result of a complete-mode job: the output of its last committed batch."""
+    from churnkit.sources.storage import list_children, path_exists
+
+    batches = [
+        int(name.split("=", 1)[1])
+        for name in list_children(spark, out_path)
+        if name.startswith("batch_id=") and path_exists(spark, f"{out_path}/{name}/_SUCCESS")
+    ]
+    if not batches:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{out_path}/batch_id={max(batches)}")
+
+
 def read_latest(spark: SparkSession, out_path: str, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
     """The current result of an update-mode job: each key's row from its latest batch.
 

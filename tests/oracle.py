@@ -33,6 +33,19 @@ def normalised(rows) -> list[tuple]:
     return sorted(out, key=lambda r: repr(r))
 
 
+_DUCK_TO_SPARK = {
+    "BIGINT": "bigint",
+    "INTEGER": "int",
+    "DOUBLE": "double",
+    "VARCHAR": "string",
+    "DATE": "date",
+    "TIMESTAMP": "timestamp",
+    "TIMESTAMP WITH TIME ZONE": "timestamp",
+    "BOOLEAN": "boolean",
+    "DOUBLE[]": "array<double>",
+}
+
+
 def assert_matches_sql(spark, job, sql: str, tables_dir: str) -> None:
     got_df = job(spark, tables_dir)
     got = normalised(tuple(r) for r in got_df.collect())
@@ -40,5 +53,8 @@ def assert_matches_sql(spark, job, sql: str, tables_dir: str) -> None:
     want_rel = con.sql(sql)
     want = normalised(want_rel.fetchall())
     assert got_df.columns == list(want_rel.columns), (got_df.columns, want_rel.columns)
+    want_types = [_DUCK_TO_SPARK.get(str(t), str(t)) for t in want_rel.types]
+    got_types = [f.dataType.simpleString() for f in got_df.schema.fields]
+    assert got_types == want_types, (got_types, want_types)
     assert len(got) == len(want), (len(got), len(want))
     assert got == want

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from churnkit.plans import incremental, ingest
 from churnkit.sources.tables import read_table
 from churnkit.streaming import jobs
-from churnkit.streaming.landing import read_appended, read_latest, run_to_end
+from churnkit.streaming.landing import read_appended, read_last_batch, read_latest, run_to_end
 
 
 def _rows(df):
@@ -61,7 +61,7 @@ def test_ingest_partitions_every_line_once(spark, sf_dir):
 @pytest.mark.parametrize(
     "name,make,mode,keys",
     [
-        ("page_counts", jobs.page_counts_stream, "update", ["page"]),
+        ("page_counts", jobs.page_counts_stream, "complete", "last"),
         ("user_features", jobs.user_counters_stream, "update", ["userId"]),
         ("hourly_song_plays", jobs.hourly_plays_stream, "update", ["window_start"]),
         ("churn_alerts", jobs.churn_alerts_stream, "append", None),
@@ -82,6 +82,8 @@ def test_stream_restart_and_micro_batches(spark, sf_dir, split_feed, name, make,
         run_to_end(make(jobs.feed(spark, tables, max_files_per_trigger=1)), out, ck, mode)
         if keys is None:
             return read_appended(spark, out, whole.schema)
+        if keys == "last":
+            return read_last_batch(spark, out, whole.schema)
         return read_latest(spark, out, whole.schema, keys)
 
     first = run()
