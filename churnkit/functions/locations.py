@@ -21,8 +21,8 @@ def state_of(location: Column | str) -> Column:
 
 
 def region_code(state: Column | str) -> Column:
-    """The first state code of a state part: trimmed, cut before the first ``-``.
+    """The first state code of a state part: white space trimmed, cut before the first ``-``.
 
     ``' KY-IN'`` gives ``'KY'``; null stays null.
     """
-    return F.substring_index(F.trim(_col(state)), "-", 1)
+    return F.substring_index(F.regexp_replace(_col(state), r"^\s+|\s+$", ""), "-", 1)

@@ -41,6 +41,15 @@ def profile_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile(raw_log(spark, tables_dir))
 
 
+PROFILE_EVENTS_SQL = """
+SELECT CAST(ordinal_position AS INTEGER) AS position, column_name AS "column",
+       CASE data_type WHEN 'VARCHAR' THEN 'string' WHEN 'BIGINT' THEN 'bigint' WHEN 'DOUBLE' THEN 'double'
+                      ELSE lower(data_type) END AS type,
+       (SELECT count(*) FROM listen_events) AS rows
+FROM information_schema.columns WHERE table_name = 'listen_events'
+"""
+
+
 def working_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The working log: twelve columns, parsed user ids, churn flag, gender filled."""
     return working_log(spark, tables_dir)
@@ -300,6 +309,15 @@ def preview_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select(F.col("rank").cast("int"), *cols)
 
 
+PREVIEW_EVENTS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY ts, userId NULLS FIRST, sessionId NULLS FIRST, itemInSession NULLS FIRST)
+            AS INTEGER) AS rank,
+       userId, sessionId, itemInSession, page, ts
+FROM listen_events
+ORDER BY ts, userId NULLS FIRST, sessionId NULLS FIRST, itemInSession NULLS FIRST LIMIT 5
+"""
+
+
 def churn_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every churn event of the working log, repeats kept."""
     # Filtering on the churn pages themselves, rather than on the derived flag, lets

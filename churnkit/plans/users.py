@@ -116,10 +116,10 @@ def events_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-_REGION_CTE = WORKING_LOG_CTE + """,
+_REGION_CTE = WORKING_LOG_CTE + r""",
 g AS (
   SELECT w.*, sr.region FROM w LEFT JOIN state_regions sr
-    ON sr.state = split_part(trim(string_split(w.location, ',')[2]), '-', 1)
+    ON sr.state = split_part(regexp_replace(string_split(w.location, ',')[2], '^\s+|\s+$', '', 'g'), '-', 1)
 )"""
 
 EVENTS_BY_REGION_SQL = "WITH " + _REGION_CTE + """
