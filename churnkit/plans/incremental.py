@@ -17,7 +17,8 @@ from churnkit.plans.common import raw_log
 from churnkit.plans.ingest import landed_events
 from churnkit.sources.daytable import append_once, read_day_table
 from churnkit.sources.snapshots import merge_batch
-from churnkit.sources.storage import work_path
+from churnkit.operators.engagement import BROADCAST_USER_ROWS
+from churnkit.sources.storage import checkpoint_root, work_path
 
 LOG_BATCH = "listen_events"
 LANDING_BATCH = "event_lines"
@@ -66,23 +67,39 @@ def user_activity(events: DataFrame) -> DataFrame:
     )
 
 
-def merge_user_activity(current: DataFrame | None, batch: DataFrame) -> DataFrame:
+def _summed(a: str, b: str) -> list:
+    return [
+        *[(F.coalesce(F.col(f"{a}.{c}"), F.lit(0)) + F.coalesce(F.col(f"{b}.{c}"), F.lit(0))).alias(c) for c in _SUMMED],
+        F.greatest(F.col(f"{a}.last_ts"), F.col(f"{b}.last_ts")).alias("last_ts"),
+    ]
+
+
+def merge_user_activity(
+    current: DataFrame | None, batch: DataFrame, broadcast_rows: int = BROADCAST_USER_ROWS
+) -> DataFrame:
     """Matched users get the sums of both sides, new users are inserted as they are.
 
-    A full outer join on the user key; users absent from the batch keep their row.
+    The batch's per-user table is checkpointed and counted.  When it is small
+    (the usual case: a batch touches a fraction of all users) it is broadcast: the
+    stored table is updated through a left join and the batch's new users are found
+    with semi and anti joins against broadcast keys, so the stored table is read
+    but never shuffled.  A large batch falls back to a full outer join on the key.
+    Users absent from the batch keep their row either way.
     """
     if current is None:
         return batch
-    a, b = current.alias("a"), batch.alias("b")
-    joined = a.join(b, F.col("a.userId") == F.col("b.userId"), "full_outer")
-    return joined.select(
-        F.coalesce(F.col("a.userId"), F.col("b.userId")).alias("userId"),
-        *[
-            (F.coalesce(F.col(f"a.{c}"), F.lit(0)) + F.coalesce(F.col(f"b.{c}"), F.lit(0))).alias(c)
-            for c in _SUMMED
-        ],
-        F.greatest(F.col("a.last_ts"), F.col("b.last_ts")).alias("last_ts"),
-    )
+    checkpoint_root(batch.sparkSession)
+    stored_batch = batch.checkpoint(eager=True)
+    if stored_batch.count() <= broadcast_rows:
+        b = F.broadcast(stored_batch).alias("b")
+        updated = current.alias("a").join(b, F.col("a.userId") == F.col("b.userId"), "left").select(
+            F.col("a.userId").alias("userId"), *_summed("a", "b")
+        )
+        seen = current.select("userId").join(F.broadcast(stored_batch.select("userId")), "userId", "left_semi")
+        new = stored_batch.join(F.broadcast(seen), "userId", "left_anti")
+        return updated.unionByName(new.select(*updated.columns))
+    joined = current.alias("a").join(stored_batch.alias("b"), F.col("a.userId") == F.col("b.userId"), "full_outer")
+    return joined.select(F.coalesce(F.col("a.userId"), F.col("b.userId")).alias("userId"), *_summed("a", "b"))
 
 
 def incremental_user_features_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:

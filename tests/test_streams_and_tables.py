@@ -110,3 +110,17 @@ def test_upsert_equals_aggregate_of_both_inputs(spark, sf_dir):
     both = raw_log(spark, sf_dir).select(*cols).unionByName(ingest.landed_events(spark, sf_dir).select(*cols))
     assert _rows(merged) == _rows(incremental.user_activity(both).select(*merged.columns))
     assert _rows(incremental.incremental_user_features_upsert(spark, sf_dir)) == _rows(merged)
+
+
+def test_merge_paths_agree(spark):
+    from churnkit.plans.incremental import merge_user_activity
+
+    # Made-up per-user counters: user 1 in both tables, 2 only stored, 3 only in the batch.
+    cols = "userId int, events bigint, songs bigint, thumbs_up bigint, thumbs_down bigint, roll_advert bigint, " \
+           "add_friend bigint, add_to_playlist bigint, save_settings bigint, errors bigint, last_ts bigint"
+    stored = spark.createDataFrame([(1, 5, 4, 1, 0, 0, 0, 0, 0, 0, 100), (2, 3, 3, 0, 0, 0, 0, 0, 0, 1, 50)], cols)
+    batch = spark.createDataFrame([(1, 2, 1, 0, 1, 0, 0, 0, 0, 0, 200), (3, 1, 1, 0, 0, 0, 0, 0, 0, 0, 300)], cols)
+    small = _rows(merge_user_activity(stored, batch))
+    large = _rows(merge_user_activity(stored, batch, broadcast_rows=0))
+    assert small == large
+    assert small == [(1, 7, 5, 1, 1, 0, 0, 0, 0, 0, 200), (2, 3, 3, 0, 0, 0, 0, 0, 0, 1, 50), (3, 1, 1, 0, 0, 0, 0, 0, 0, 0, 300)]
