@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 _ORDERS = ("count_desc", "count_asc", "key_desc", "key_asc")
 
@@ -65,8 +64,8 @@ def distinct_values(df: DataFrame, col: str, limit: int | None = None) -> DataFr
 def profile(df: DataFrame) -> DataFrame:
     """One row per column: position from 1, name, Spark SQL type name and table rows.
 
-    The row count is one aggregate; the column list comes from the schema, so the
-    result is a single-row count crossed with literals, never a scan per column.
+    The row count is one aggregate; the column list comes from the schema and is
+    unpacked next to that single count, so there is never a scan per column.
     """
     rows = df.agg(F.count(F.lit(1)).alias("rows"))
     entries = F.array(
@@ -95,8 +94,3 @@ def activity_by(df: DataFrame, part: str, page: str = "NextSong", weight: str |
     hits = df.where(F.col("page") == page)
     agg = F.count(F.lit(1)) if weight is None else F.sum(weight)
     return hits.groupBy(part).agg(agg.cast("bigint").alias("count")).orderBy(part)
-
-
-def schema_of(df: DataFrame) -> T.StructType:
-    """The schema of a table (a convenience for profiling)."""
-    return df.schema

@@ -198,31 +198,31 @@ FROM (SELECT userAgent, {os_sql('userAgent')} AS os_raw, {browser_sql('userAgent
 """
 
 
-def _oversampled_agent_counts(spark: SparkSession, tables_dir: str, col: str) -> DataFrame:
-    """Oversampled rows per derived agent attribute.
+def _oversampled_agent_counts(spark: SparkSession, tables_dir: str, attribute: str, name: str) -> DataFrame:
+    """Oversampled rows per derived agent attribute, output as column ``name``.
 
     Rows are summed per user-agent text first, so the patterns run once per distinct
     text rather than once per event; a second small aggregate groups by attribute.
     """
     o, _ = weighted_oversampled_log(spark, tables_dir)
     per_agent = o.groupBy("userAgent").agg(F.sum("copies").alias("copies"))
-    return value_counts(_agents(per_agent).select(F.col(col).alias(col.split("_")[0]), "copies"),
-                        col.split("_")[0], weight="copies")
+    parts = _agents(per_agent).select(F.col(attribute).alias(name), "copies")
+    return value_counts(parts, name, weight="copies")
 
 
 def events_by_browser(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Oversampled rows per raw browser; '' and null are separate values."""
-    return _oversampled_agent_counts(spark, tables_dir, "browser_raw")
+    return _oversampled_agent_counts(spark, tables_dir, "browser_raw", "browser")
 
 
 def events_by_browser_filled(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Oversampled rows per browser after null and '' become Undefined."""
-    return _oversampled_agent_counts(spark, tables_dir, "browser")
+    return _oversampled_agent_counts(spark, tables_dir, "browser", "browser")
 
 
 def events_by_os(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Oversampled rows per operating system after null becomes Undefined ('' kept)."""
-    return _oversampled_agent_counts(spark, tables_dir, "os")
+    return _oversampled_agent_counts(spark, tables_dir, "os", "os")
 
 
 def _agent_count_sql(expr: str, name: str) -> str:
