@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 CLASSES = (0.0, 1.0)
@@ -99,8 +99,6 @@ def top_k_per_group(
     shuffle, so each task sends at most ``k`` rows per group and a large group is
     never sorted whole in one task.
     """
-    from pyspark.sql import Window
-
     w = Window.partitionBy(*keys).orderBy(*order_by)
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
 

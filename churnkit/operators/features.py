@@ -20,6 +20,20 @@ CODES = tuple(f"{c}_int" for c in CATEGORICAL)
 FEATURES = CODES + ("day_of_week", "hour") + MEASURES
 
 
+def encode_label(df: DataFrame, col: str = "churn", out: str = "label") -> DataFrame:
+    """The churn flag as a double label.
+
+    This equals the frequency-ordered code of the flag whenever class 0 is not the
+    rarer class, which oversampling guarantees.
+    """
+    return df.withColumn(out, F.col(col).cast("double"))
+
+
+def training_columns(df: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Keep only the given columns, in order: the label, the features and their vectors."""
+    return df.select(*keep)
+
+
 def with_agent_parts(df: DataFrame, ua: str = "userAgent") -> DataFrame:
     """Add filled ``os`` and ``browser`` derived from the user agent."""
     return df.withColumns({"os": filled_os(os_of(ua)), "browser": filled_browser(browser_of(ua))})

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from churnkit.functions import (
     browser_of,
@@ -182,3 +183,13 @@ def test_weighted_counts_equal_materialised_copies(spark):
     weighted = value_counts(with_copies(w, 4), "location", weight="copies").collect()
     materialised = value_counts(oversample(w, 4), "location").collect()
     assert weighted == materialised
+
+
+def test_sql_string_filters_and_blank_fill(spark):
+    from churnkit.operators.cleaning import fill_blank, filter_events
+
+    w = working_events(_log(spark, [{"page": "NextSong", "userId": "1"}, {"page": "Home", "userId": "2"}, {"page": "NextSong"}]))
+    assert filter_events(w, 'page == "NextSong" AND churn = 0').count() == 2
+    assert filter_events(w, F.col("userId") == 2).count() == 1
+    blank = spark.createDataFrame([("",), ("Safari",), (None,)], "browser string")
+    assert [r[0] for r in fill_blank(blank, {"browser": "Undefined"}).collect()] == ["Undefined", "Safari", None]
