@@ -22,3 +22,25 @@ def cached(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) ->
         yield kept
     finally:
         kept.unpersist()
+
+
+# Rows per partition for inputs that model fitting passes over many times.
+ROWS_PER_PARTITION = 250_000
+
+
+def right_sized(df: DataFrame, rows: int, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+    """Give a table about ``rows / rows_per_partition`` partitions, at least one per core.
+
+    Model fitting reads its input tens of times, so the partition count is set once
+    to match the data: a small per-user table left with hundreds of near-empty
+    shuffle partitions is coalesced (no shuffle), and a large table read from few
+    files is spread over all cores with one round-robin shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    target = max(cores, -(-int(rows) // rows_per_partition))
+    current = df.rdd.getNumPartitions()
+    if current > target:
+        return df.coalesce(target)
+    if current < target:
+        return df.repartition(target)
+    return df

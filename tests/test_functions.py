@@ -193,3 +193,14 @@ def test_sql_string_filters_and_blank_fill(spark):
     assert filter_events(w, F.col("userId") == 2).count() == 1
     blank = spark.createDataFrame([("",), ("Safari",), (None,)], "browser string")
     assert [r[0] for r in fill_blank(blank, {"browser": "Undefined"}).collect()] == ["Undefined", "Safari", None]
+
+
+def test_right_sized_partitions(spark):
+    from churnkit.operators.caching import right_sized
+
+    cores = spark.sparkContext.defaultParallelism
+    many = spark.range(100).repartition(cores * 5)
+    assert right_sized(many, 100).rdd.getNumPartitions() == cores
+    few = spark.range(1000).coalesce(1)
+    assert right_sized(few, 1000, rows_per_partition=10).rdd.getNumPartitions() == 100
+    assert sorted(r[0] for r in right_sized(few, 1000, rows_per_partition=10).collect()) == list(range(1000))
