@@ -145,3 +145,43 @@ def advert_exposure_churn(df: DataFrame, step: int = 5, user_col: str = "userId"
         F.count(F.lit(1)).alias("users"),
         F.count_if(F.col("_churned") == 1).alias("churned_users"),
     ).withColumn("churn_rate", F.col("churned_users") / F.col("users"))
+
+
+# Funnels of the service: the page that shows an intent and the page that completes it.
+FUNNELS = {
+    "cancel": ("Cancel", "Cancellation Confirmation"),
+    "downgrade": ("Downgrade", "Submit Downgrade"),
+    "upgrade": ("Upgrade", "Submit Upgrade"),
+}
+
+
+def funnel_counts(df: DataFrame, funnels=FUNNELS, user_col: str = "userId") -> DataFrame:
+    """Per funnel: users who reached the intent page, users who completed, and the rate.
+
+    Users are reduced to one row of page flags first (one shuffle with map-side
+    combine), then a single global aggregate sums the flags.
+    """
+    page = F.col("page")
+    flags = []
+    for name, (intent, done) in funnels.items():
+        flags += [
+            F.max(F.when(page == intent, 1).otherwise(0)).alias(f"{name}_intent"),
+            F.max(F.when(page == done, 1).otherwise(0)).alias(f"{name}_done"),
+        ]
+    per_user = _known_users(df, user_col).groupBy(user_col).agg(*flags)
+    totals = per_user.agg(
+        *[F.sum(f"{n}_{k}").cast("bigint").alias(f"{n}_{k}") for n in funnels for k in ("intent", "done")]
+    )
+    rows = F.array(
+        *[
+            F.struct(
+                F.lit(n).alias("funnel"),
+                F.col(f"{n}_intent").alias("intent_users"),
+                F.col(f"{n}_done").alias("completed_users"),
+            )
+            for n in funnels
+        ]
+    )
+    out = totals.select(F.inline(rows))
+    rate = F.when(F.col("intent_users") > 0, F.col("completed_users") / F.col("intent_users"))
+    return out.withColumn("completion_rate", rate)

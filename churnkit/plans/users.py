@@ -219,3 +219,28 @@ u AS (
 SELECT CASE WHEN songs > 0 THEN CAST(floor(ads * 100 / songs / 5) * 5 AS INTEGER) END AS ads_per_100_songs,
        count(*) AS users, count(*) FILTER (WHERE churned = 1) AS churned_users, count(*) FILTER (WHERE churned = 1) / count(*) AS churn_rate
 FROM u GROUP BY 1"""
+
+
+def churn_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users who showed an intent to cancel, downgrade or upgrade, and how many completed it."""
+    from churnkit.operators.users import funnel_counts
+
+    return funnel_counts(working_log(spark, tables_dir))
+
+
+CHURN_FUNNEL_SQL = "WITH " + WORKING_LOG_CTE + """,
+u AS (
+  SELECT userId,
+         max(CASE WHEN page = 'Cancel' THEN 1 ELSE 0 END) AS ci, max(CASE WHEN page = 'Cancellation Confirmation' THEN 1 ELSE 0 END) AS cd,
+         max(CASE WHEN page = 'Downgrade' THEN 1 ELSE 0 END) AS di, max(CASE WHEN page = 'Submit Downgrade' THEN 1 ELSE 0 END) AS dd,
+         max(CASE WHEN page = 'Upgrade' THEN 1 ELSE 0 END) AS ui, max(CASE WHEN page = 'Submit Upgrade' THEN 1 ELSE 0 END) AS ud
+  FROM w WHERE userId IS NOT NULL GROUP BY userId
+),
+t AS (
+  SELECT 'cancel' AS funnel, CAST(sum(ci) AS BIGINT) AS intent_users, CAST(sum(cd) AS BIGINT) AS completed_users FROM u
+  UNION ALL SELECT 'downgrade', CAST(sum(di) AS BIGINT), CAST(sum(dd) AS BIGINT) FROM u
+  UNION ALL SELECT 'upgrade', CAST(sum(ui) AS BIGINT), CAST(sum(ud) AS BIGINT) FROM u
+)
+SELECT funnel, intent_users, completed_users,
+       CASE WHEN intent_users > 0 THEN completed_users / intent_users END AS completion_rate
+FROM t"""
