@@ -81,8 +81,13 @@ def profile(df: DataFrame) -> DataFrame:
     return rows.select(F.inline(entries), "rows").select("position", "column", "type", "rows")
 
 
-def preview(df: DataFrame, cols: Sequence[str], n: int, order_by: Sequence) -> DataFrame:
-    """The first ``n`` rows in ``order_by`` order, with ``rank`` from 1, of ``cols``."""
+def preview(df: DataFrame, cols: Sequence[str], n: int, order_by: Sequence | None = None) -> DataFrame:
+    """The first ``n`` rows of ``cols``; in ``order_by`` order with ``rank`` from 1 when given.
+
+    Without an order any ``n`` rows are returned, as a plain limit.
+    """
+    if order_by is None:
+        return df.select(*cols).limit(n)
     return ranked(df, order_by, limit=n).select("rank", *cols)
 
 

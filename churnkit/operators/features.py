@@ -85,6 +85,18 @@ def indexer_from(dictionaries: DataFrame, cols: Sequence[str], outputs: Sequence
     )
 
 
+def fit_categories(
+    df: DataFrame, cols: Sequence[str], outputs: Sequence[str] | None = None, weight: str | None = None
+) -> PipelineModel:
+    """Fit frequency-ordered code dictionaries of ``cols`` in one aggregate.
+
+    Codes follow ``StringIndexer``'s ``frequencyDesc`` order (ties by value); unseen
+    values get the dictionary size.  ``weight`` counts each row that many times.
+    """
+    outs = list(outputs) if outputs is not None else [f"{c}_int" for c in cols]
+    return indexer_from(frequency_dictionaries(df, cols, weight=weight), cols, outs)
+
+
 def assemble(df: DataFrame, cols: Sequence[str] = FEATURES, out: str = "vector_features") -> DataFrame:
     """Pack columns into one vector, in order; a null is an error."""
     return VectorAssembler(inputCols=list(cols), outputCol=out, handleInvalid="error").transform(df)

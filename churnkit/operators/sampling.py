@@ -119,3 +119,28 @@ def key_split(
     bucket = hash_bucket(key_text, salt)
     part = F.when(F.pmod(bucket, F.lit(100)) < F.lit(train_percent), F.lit("train")).otherwise(F.lit("test"))
     return bucket, part
+
+
+def split(
+    df: DataFrame,
+    weights: Sequence[float] = (0.8, 0.2),
+    seed: int = 1234,
+    key: str | None = None,
+) -> list[DataFrame]:
+    """Split rows into parts with the given relative weights.
+
+    Without ``key`` rows are assigned independently at random (``randomSplit``,
+    which sorts within partitions to stay consistent across the parts).  With
+    ``key`` whole keys are assigned by the MD5 bucket of ``seed:key``, so every row
+    of a key lands in one part on any cluster and input order.
+    """
+    if key is None:
+        return df.randomSplit(list(weights), seed)
+    total = float(sum(weights))
+    bucket = hash_bucket(F.col(key).cast("string"), salt=str(seed)) / F.lit(float(2**32))
+    parts, low = [], 0.0
+    for i, w in enumerate(weights):
+        high = 1.0 if i == len(weights) - 1 else low + w / total
+        parts.append(df.where((bucket >= F.lit(low)) & (bucket < F.lit(high)) if i < len(weights) - 1 else bucket >= F.lit(low)))
+        low = high
+    return parts

@@ -48,7 +48,8 @@ USER_PAGE_COUNTS_SQL = "WITH " + WORKING_LOG_CTE + """
 SELECT userId, page, count(*) AS rows FROM w WHERE userId IS NOT NULL GROUP BY userId, page"""
 
 
-def _measures_sql(source: str, songs_only: bool) -> str:
+def measures_sql(source: str, songs_only: bool) -> str:
+    """DuckDB CTEs s (per user and session) and u (per user) of the nine measures over ``source``."""
     counters = ",\n".join(
         f"CAST(sum(CASE WHEN page = '{p}' THEN copies ELSE 0 END) AS BIGINT) AS {name}"
         for name, p in COUNTERS.items()
@@ -72,14 +73,14 @@ u AS (
 
 
 _MEASURE_LIST = ", ".join(MEASURES)
-USER_ENGAGEMENT_FEATURES_SQL = "WITH " + OVERSAMPLED_LOG_CTE + "," + _measures_sql("o", False) + f"""
+USER_ENGAGEMENT_FEATURES_SQL = "WITH " + OVERSAMPLED_LOG_CTE + "," + measures_sql("o", False) + f"""
 SELECT userId, {_MEASURE_LIST} FROM u
 WHERE songs_persession IS NOT NULL AND {" AND ".join(f"{n} >= 1" for n in COUNTERS)}"""
 
-USER_ENGAGEMENT_FEATURES_ALL_SQL = "WITH " + OVERSAMPLED_LOG_CTE + "," + _measures_sql("o", False) + f"""
+USER_ENGAGEMENT_FEATURES_ALL_SQL = "WITH " + OVERSAMPLED_LOG_CTE + "," + measures_sql("o", False) + f"""
 SELECT userId, {", ".join(MEASURES[:-1])}, coalesce(songs_persession, 0.0) AS songs_persession FROM u"""
 
-EVENTS_WITH_USER_FEATURES_SQL = "WITH " + OVERSAMPLED_LOG_CTE + "," + _measures_sql("o", False) + f""",
+EVENTS_WITH_USER_FEATURES_SQL = "WITH " + OVERSAMPLED_LOG_CTE + "," + measures_sql("o", False) + f""",
 f AS (SELECT userId, {_MEASURE_LIST} FROM u
       WHERE songs_persession IS NOT NULL AND {" AND ".join(f"{n} >= 1" for n in COUNTERS)})
 SELECT e.userId, e.page, e.ts, e.sessionId, e.churn, {", ".join("f." + m for m in MEASURES)}

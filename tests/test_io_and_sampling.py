@@ -46,3 +46,15 @@ def test_top_risk_orders_by_first_raw_score(spark):
     pred = spark.createDataFrame(rows, ["id", "rawPrediction"])
     got = [r["id"] for r in top_risk(pred, k=3, id_col="id").collect()]
     assert got == [1, 3, 4]
+
+
+def test_keyed_split_is_complete_and_disjoint(spark, sf_dir):
+    from churnkit.operators.sampling import split
+
+    log = read_table(spark, sf_dir, "listen_events").where(F.col("userId").isNotNull())
+    parts = split(log, (0.6, 0.3, 0.1), seed=7, key="userId")
+    assert sum(p.count() for p in parts) == log.count()
+    keys = [set(r[0] for r in p.select("userId").distinct().collect()) for p in parts]
+    assert not (keys[0] & keys[1]) and not (keys[0] & keys[2]) and not (keys[1] & keys[2])
+    random_parts = split(log, (0.8, 0.2), seed=1234)
+    assert sum(p.count() for p in random_parts) == log.count()
