@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from churnkit.operators.engagement import COUNTERS, MEASURES, attach_user_features, page_counts, user_features
 from churnkit.operators.sampling import oversample
