@@ -46,12 +46,14 @@ def _stage(root: str, files: list[str]) -> str:
 
 def test_ingest_partitions_every_line_once(spark, sf_dir):
     lines = read_table(spark, sf_dir, "event_lines")
-    out = tempfile.mkdtemp(prefix="run-ingest-")
-    valid_path, quarantine_path = os.path.join(out, "v"), os.path.join(out, "q")
-    ingest.ingest(lines, valid_path, quarantine_path)
-    ingest.ingest(lines, valid_path, quarantine_path)
-    valid = ingest.read_valid(spark, valid_path).select("file", "line_no")
-    quarantine = ingest.read_quarantine(spark, quarantine_path).select("file", "line_no")
+    path = os.path.join(tempfile.mkdtemp(prefix="run-ingest-"), "lines")
+    ingest.ingest(lines, path)
+    ingest.ingest(lines, path)
+    valid = ingest.read_valid(spark, path).select("file", "line_no")
+    quarantine = ingest.read_quarantine(spark, path).select("file", "line_no")
+    # Quarantined lines keep their text unchanged.
+    kept = ingest.read_quarantine(spark, path).join(lines, ["file", "line_no", "line"])
+    assert kept.count() == quarantine.count()
     both = valid.unionByName(quarantine)
     assert both.count() == lines.count()
     assert both.distinct().count() == lines.select("file", "line_no").distinct().count()
