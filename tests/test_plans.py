@@ -52,3 +52,23 @@ def test_top_k_per_group_limits_before_the_shuffle(spark, sf_dir):
 def test_no_python_udfs(spark, sf_dir, job):
     plan = _plan(job(spark, sf_dir))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_join_fallback_matches_broadcast(spark, sf_dir):
+    from pyspark.sql import functions as F
+
+    from churnkit.operators.engagement import attach_user_features, user_features
+    from churnkit.plans.common import weighted_oversampled_log
+
+    o, _ = weighted_oversampled_log(spark, sf_dir)
+    feats = user_features(o, weight="copies")
+    events = o.select("userId", "page", "ts")
+    small = attach_user_features(events, feats)
+    large = attach_user_features(events, feats, broadcast_rows=0)
+    assert "BroadcastHashJoin" in _plan(small)
+    plan = _plan(large)
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+    cols = small.columns
+    assert small.exceptAll(large.select(*cols)).count() == 0
+    assert large.select(*cols).exceptAll(small).count() == 0
+    assert small.where(F.col("userId").isNull()).count() == 0
