@@ -63,36 +63,72 @@ def run_to_end(stream: DataFrame, out_path: str, checkpoint: str, mode: str) ->
     query.awaitTermination()
 
 
-def _with_batch(schema: T.StructType) -> T.StructType:
-    return T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-
-
 def read_appended(spark: SparkSession, out_path: str, schema: T.StructType) -> DataFrame:
-    """All rows an append-mode job has emitted."""
-    stored = spark.read.schema(_with_batch(schema)).parquet(out_path)
-    return stored.select(*[f.name for f in schema.fields])
+    """All rows an append-mode job has emitted, from its committed batch folders."""
+    batches = _committed(spark, out_path, "batch_id")
+    if not batches:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[f"{out_path}/batch_id={b}" for b in batches])
 
 
 def read_last_batch(spark: SparkSession, out_path: str, schema: T.StructType) -> DataFrame:
     """The result of a complete-mode job: the output of its last committed batch."""
-    from churnkit.sources.storage import list_children, path_exists
-
-    batches = [
-        int(name.split("=", 1)[1])
-        for name in list_children(spark, out_path)
-        if name.startswith("batch_id=") and path_exists(spark, f"{out_path}/{name}/_SUCCESS")
-    ]
+    batches = _committed(spark, out_path, "batch_id")
     if not batches:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(f"{out_path}/batch_id={max(batches)}")
 
 
-def read_latest(spark: SparkSession, out_path: str, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
-    """The current result of an update-mode job: each key's row from its latest batch.
+def _committed(spark: SparkSession, out_path: str, prefix: str) -> list[int]:
+    from churnkit.sources.storage import list_children, path_exists
 
-    ``max_by`` keeps one row per key without sorting a key's history.
-    """
-    stored = spark.read.schema(_with_batch(schema)).parquet(out_path)
+    return sorted(
+        int(name.split("=", 1)[1])
+        for name in list_children(spark, out_path)
+        if name.startswith(prefix + "=") and path_exists(spark, f"{out_path}/{name}/_SUCCESS")
+    )
+
+
+def _latest_per_key(parts: list[DataFrame], schema: T.StructType, keys: Sequence[str]) -> DataFrame:
+    stored = parts[0]
+    for part in parts[1:]:
+        stored = stored.unionByName(part)
     values = [f.name for f in schema.fields if f.name not in keys]
     latest = stored.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+
+
+def read_latest(
+    spark: SparkSession,
+    out_path: str,
+    schema: T.StructType,
+    keys: Sequence[str],
+    compact_after: int | None = 16,
+) -> DataFrame:
+    """The current result of an update-mode job: each key's row from its latest batch.
+
+    Reads the newest snapshot and the batches after it; ``max_by`` keeps one row per
+    key without sorting a key's history.  When more than ``compact_after`` batches
+    follow the snapshot, a new snapshot of the current result is written first, so
+    reads stay bounded however long the stream has run.  Old batch folders are left
+    in place and are simply no longer read.
+    """
+    snapshots = _committed(spark, out_path, "snapshot_upto")
+    since = snapshots[-1] if snapshots else -1
+    batches = [b for b in _committed(spark, out_path, "batch_id") if b > since]
+    parts = []
+    if snapshots:
+        snapshot = spark.read.schema(schema).parquet(f"{out_path}/snapshot_upto={since}")
+        parts.append(snapshot.withColumn("batch_id", F.lit(since).cast("long")))
+    parts += [
+        spark.read.schema(schema).parquet(f"{out_path}/batch_id={b}").withColumn("batch_id", F.lit(b).cast("long"))
+        for b in batches
+    ]
+    if not parts:
+        return spark.createDataFrame([], schema)
+    current = _latest_per_key(parts, schema, keys)
+    if compact_after is not None and len(batches) > compact_after:
+        target = f"{out_path}/snapshot_upto={batches[-1]}"
+        current.write.mode("overwrite").parquet(target)
+        return spark.read.schema(schema).parquet(target)
+    return current

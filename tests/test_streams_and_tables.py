@@ -86,7 +86,7 @@ def test_stream_restart_and_micro_batches(spark, sf_dir, split_feed, name, make,
             return read_appended(spark, out, whole.schema)
         if keys == "last":
             return read_last_batch(spark, out, whole.schema)
-        return read_latest(spark, out, whole.schema, keys)
+        return read_latest(spark, out, whole.schema, keys, compact_after=1)
 
     first = run()
     assert first.count() <= whole.count()
