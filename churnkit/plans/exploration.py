@@ -42,11 +42,11 @@ def profile_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 PROFILE_EVENTS_SQL = """
-SELECT CAST(ordinal_position AS INTEGER) AS position, column_name AS "column",
-       CASE data_type WHEN 'VARCHAR' THEN 'string' WHEN 'BIGINT' THEN 'bigint' WHEN 'DOUBLE' THEN 'double'
-                      ELSE lower(data_type) END AS type,
+SELECT CAST(row_number() OVER () AS INTEGER) AS position, column_name AS "column",
+       CASE column_type WHEN 'VARCHAR' THEN 'string' WHEN 'BIGINT' THEN 'bigint' WHEN 'DOUBLE' THEN 'double'
+                        ELSE lower(column_type) END AS type,
        (SELECT count(*) FROM listen_events) AS rows
-FROM information_schema.columns WHERE table_name = 'listen_events'
+FROM (DESCRIBE listen_events)
 """
 
 
