@@ -204,3 +204,19 @@ def test_right_sized_partitions(spark):
     few = spark.range(1000).coalesce(1)
     assert right_sized(few, 1000, rows_per_partition=10).rdd.getNumPartitions() == 100
     assert sorted(r[0] for r in right_sized(few, 1000, rows_per_partition=10).collect()) == list(range(1000))
+
+
+def test_hash_bucket_and_day_agree_with_duckdb(spark):
+    import duckdb
+
+    from churnkit.functions import epoch_day, hash_bucket
+
+    keys = ["1000000", "77", "1234:1000001", ""]
+    got = [r[0] for r in _one_col(spark, keys).select(hash_bucket("v")).collect()]
+    con = duckdb.connect()
+    want = [con.sql(f"SELECT CAST(concat('0x', substr(md5('{k}'), 1, 8)) AS BIGINT)").fetchall()[0][0] for k in keys]
+    assert got == want
+    salted = _one_col(spark, ["1000001"]).select(hash_bucket("v", salt="1234")).first()[0]
+    assert salted == want[2]
+    days = _one_col(spark, [0, 86_399_999, 86_400_000, 1790813003622], "bigint").select(epoch_day("v")).collect()
+    assert [str(r[0]) for r in days] == ["1970-01-01", "1970-01-01", "1970-01-02", "2026-10-01"]
