@@ -15,25 +15,33 @@ import tempfile
 from pyspark.sql import SparkSession
 
 _CHECKPOINT_CONF = "spark.checkpoint.dir"
+# Temporary roots made for local sessions that name no checkpoint folder, by application.
+_LOCAL_ROOTS: dict[str, str] = {}
 
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, creating one only in local mode."""
-    root = spark.conf.get(_CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext._conf.get(_CHECKPOINT_CONF, None)
+    sc = spark.sparkContext
+    root = sc.getConf().get(_CHECKPOINT_CONF, None) or spark.conf.get(_CHECKPOINT_CONF, None)
     if root:
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(root)
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(root)
         return root
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError(
-            "set spark.checkpoint.dir to a shared folder; the library stores its tables there"
-        )
-    root = tempfile.mkdtemp(prefix="churnkit-")
-    spark.conf.set(_CHECKPOINT_CONF, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    return _local_root(sc)
+
+
+def _local_root(sc) -> str:
+    """A fresh temporary root for a local session, made once per application."""
+    app = sc.applicationId
+    if app not in _LOCAL_ROOTS:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "set spark.checkpoint.dir to a shared folder; the library stores its tables there"
+            )
+        root = tempfile.mkdtemp(prefix="churnkit-")
+        sc.setCheckpointDir(root)
+        _LOCAL_ROOTS[app] = root
+    return _LOCAL_ROOTS[app]
 
 
 def dataset_key(tables_dir: str) -> str:

@@ -58,3 +58,11 @@ def test_keyed_split_is_complete_and_disjoint(spark, sf_dir):
     assert not (keys[0] & keys[1]) and not (keys[0] & keys[2]) and not (keys[1] & keys[2])
     random_parts = split(log, (0.8, 0.2), seed=1234)
     assert sum(p.count() for p in random_parts) == log.count()
+
+
+def test_local_root_is_made_once_per_session(spark):
+    from churnkit.sources.storage import _local_root
+
+    first = _local_root(spark.sparkContext)
+    assert os.path.isdir(first)
+    assert _local_root(spark.sparkContext) == first
