@@ -220,3 +220,16 @@ def test_hash_bucket_and_day_agree_with_duckdb(spark):
     assert salted == want[2]
     days = _one_col(spark, [0, 86_399_999, 86_400_000, 1790813003622], "bigint").select(epoch_day("v")).collect()
     assert [str(r[0]) for r in days] == ["1970-01-01", "1970-01-01", "1970-01-02", "2026-10-01"]
+
+
+def test_region_lookup_edge_cases(spark):
+    from churnkit.operators.regions import with_region
+
+    regions = spark.createDataFrame([("NY", "Northeast"), ("KY", "South"), ("CA", "West")], "state string, region string")
+    # Made-up locations: a padded code, a multi-state suffix, a non-US code, no comma and null.
+    locs = ["Albany,  NY", "Louisville, KY-IN", "Toronto, ON", "Unknown", None, "Fresno, ca"]
+    df = with_region(_one_col(spark, locs).withColumnRenamed("v", "location"), regions)
+    got = {r["location"]: r["region"] for r in df.collect()}
+    assert got == {"Albany,  NY": "Northeast", "Louisville, KY-IN": "South", "Toronto, ON": None,
+                   "Unknown": None, None: None, "Fresno, ca": None}
+    assert df.count() == len(locs)
