@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 # Patterns that decide the os and browser of a user agent.  The browser pattern takes
 # the last product token before the end of the text (an optional literal double quote
 # may close it), so a Chrome agent that ends in "Safari/537.36" reads as Safari; the
-# dot is deliberately unescaped.
+# dot is deliberately unescaped and stands for any character, line breaks included.
 OS_PATTERN = r"\((\w+);?\s+"
-BROWSER_PATTERN = r'\s(\w+)/\d+.\d+"?$'
+BROWSER_PATTERN = r'(?s)\s(\w+)/\d+.\d+"?\z'
 # Value given to an os or browser that could not be determined.
 UNDEFINED = "Undefined"
 

@@ -15,6 +15,8 @@ import churnkit.streaming
 _PACKAGES = (churnkit.plans, churnkit.streaming)
 # Modules of shared inputs rather than jobs.
 _SKIP_MODULES = {"churnkit.plans.common"}
+# Tables that jobs share and that are no result by themselves.
+_SHARED = {"model_input"}
 
 
 def catalogue() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -26,7 +28,7 @@ def catalogue() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
             if module.__name__ in _SKIP_MODULES:
                 continue
             for name, fn in inspect.getmembers(module, inspect.isfunction):
-                if name.startswith("_") or fn.__module__ != module.__name__:
+                if name.startswith("_") or name in _SHARED or fn.__module__ != module.__name__:
                     continue
                 sig = inspect.signature(fn)
                 returns_table = sig.return_annotation in ("DataFrame", DataFrame)

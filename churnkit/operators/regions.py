@@ -7,20 +7,14 @@ from pyspark.sql import functions as F
 
 from churnkit.functions import region_code, state_of
 
-# The region table has one row per state code and does not grow with the data; the
-# broadcast is guarded all the same.
-MAX_BROADCAST_REGIONS = 10_000
-
 
 def with_region(df: DataFrame, regions: DataFrame, location_col: str = "location", out: str = "region") -> DataFrame:
     """Add the region of each row's location: trimmed state, cut before the first ``-``.
 
     The code is matched exactly (case matters); an unknown code or a location
-    without a state gives null.  The region table is broadcast, because it has one
-    row per state code; a left join keeps every row of ``df``.
+    without a state gives null.  Spark broadcasts the region table when it is small; a left
+    join keeps every row of ``df``.
     """
-    if regions.count() > MAX_BROADCAST_REGIONS:
-        raise ValueError("region table is too large to broadcast")
     lookup = regions.select(F.col("state").alias("_code"), F.col("region").alias(out))
     keyed = df.withColumn("_code", region_code(state_of(location_col)))
-    return keyed.join(F.broadcast(lookup), "_code", "left").drop("_code")
+    return keyed.join(lookup, "_code", "left").drop("_code")

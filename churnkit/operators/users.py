@@ -156,7 +156,7 @@ FUNNELS = {
 
 
 def funnel_counts(df: DataFrame, funnels=FUNNELS, user_col: str = "userId") -> DataFrame:
-    """Per funnel: users who reached the intent page, users who completed, and the rate.
+    """Per funnel: users who reached the intent page, those of them who completed, and the rate.
 
     Users are reduced to one row of page flags first (one shuffle with map-side
     combine), then a single global aggregate sums the flags.
@@ -166,7 +166,8 @@ def funnel_counts(df: DataFrame, funnels=FUNNELS, user_col: str = "userId") -> D
     for name, (intent, done) in funnels.items():
         flags += [
             F.max(F.when(page == intent, 1).otherwise(0)).alias(f"{name}_intent"),
-            F.max(F.when(page == done, 1).otherwise(0)).alias(f"{name}_done"),
+            # Completions count only for users who were on the intent page.
+            (F.max(F.when(page == done, 1).otherwise(0)) * F.max(F.when(page == intent, 1).otherwise(0))).alias(f"{name}_done"),
         ]
     per_user = _known_users(df, user_col).groupBy(user_col).agg(*flags)
     totals = per_user.agg(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from churnkit.operators.cleaning import working_events
-from churnkit.operators.sampling import oversample, ratio_of, with_copies
+from churnkit.operators.sampling import ratio_of, with_copies
 from churnkit.sources.tables import read_table
 
 
@@ -29,12 +29,6 @@ def weighted_oversampled_log(spark: SparkSession, tables_dir: str) -> tuple[Data
     return with_copies(w, ratio), ratio
 
 
-def oversampled_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The oversampled log O with its copies as rows."""
-    w = working_log(spark, tables_dir)
-    return oversample(w, ratio_of(w))
-
-
 # The working log W in DuckDB SQL, as a CTE named w; later statements build on it.
 WORKING_LOG_CTE = r"""
 w AS (
@@ -60,7 +54,7 @@ o AS (
 
 # Operating system and browser of a user agent, in DuckDB SQL, over a column ua.
 _OS_SQL = r"regexp_extract(ua, '\(([A-Za-z0-9_]+);?[ \t\n\r\f\v]+', 1)"
-_BROWSER_SQL = r"""regexp_extract(ua, '[ \t\n\r\f\v]([A-Za-z0-9_]+)/[0-9]+.[0-9]+"?$', 1)"""
+_BROWSER_SQL = r"""regexp_extract(ua, '(?s)[ \t\n\r\f\v]([A-Za-z0-9_]+)/[0-9]+.[0-9]+"?$', 1)"""
 
 
 def os_sql(col: str) -> str:

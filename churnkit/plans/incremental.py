@@ -14,21 +14,27 @@ from pyspark.sql import types as T
 
 from churnkit.functions import parse_user_id
 from churnkit.plans.common import raw_log
-from churnkit.plans.ingest import landed_events
+from churnkit.plans.ingest import landed_batches
 from churnkit.sources.daytable import append_once, read_day_table
 from churnkit.sources.snapshots import merge_batch
 from churnkit.operators.engagement import BROADCAST_USER_ROWS
-from churnkit.sources.storage import checkpoint_root, work_path
+from churnkit.sources.storage import checkpoint_root, table_fingerprint, work_path
+from churnkit.sources.tables import table_path
 
 LOG_BATCH = "listen_events"
-LANDING_BATCH = "event_lines"
+
+
+def _log_path(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """A folder for a table that starts from the log: another log starts another table."""
+    return work_path(spark, tables_dir, name, table_fingerprint(spark, table_path(tables_dir, "listen_events")))
 
 
 def log_table_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per event day of the stored day table: rows, and distinct non-empty user texts."""
-    path = work_path(spark, tables_dir, "log_by_day")
+    path = _log_path(spark, tables_dir, "log_by_day")
     append_once(raw_log(spark, tables_dir), path, LOG_BATCH)
-    append_once(landed_events(spark, tables_dir), path, LANDING_BATCH)
+    for batch, events in landed_batches(spark, tables_dir).items():
+        append_once(events, path, batch)
     table = read_day_table(spark, path)
     user = F.col("userId")
     return table.groupBy("event_day").agg(
@@ -103,12 +109,14 @@ def merge_user_activity(
 
 
 def incremental_user_features_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-user activity built from the log, then the landing batch merged into it."""
-    root = work_path(spark, tables_dir, "user_activity")
-    merge_batch(spark, root, USER_ACTIVITY_SCHEMA, user_activity(raw_log(spark, tables_dir)), LOG_BATCH, merge_user_activity)
-    return merge_batch(
-        spark, root, USER_ACTIVITY_SCHEMA, user_activity(landed_events(spark, tables_dir)), LANDING_BATCH, merge_user_activity
+    """Per-user activity built from the log, then every new landing batch merged into it."""
+    root = _log_path(spark, tables_dir, "user_activity")
+    table = merge_batch(
+        spark, root, USER_ACTIVITY_SCHEMA, user_activity(raw_log(spark, tables_dir)), LOG_BATCH, merge_user_activity
     )
+    for batch, events in landed_batches(spark, tables_dir).items():
+        table = merge_batch(spark, root, USER_ACTIVITY_SCHEMA, user_activity(events), batch, merge_user_activity)
+    return table
 
 
 def _both_inputs_sql() -> str:

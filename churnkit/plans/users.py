@@ -237,9 +237,9 @@ u AS (
   FROM w WHERE userId IS NOT NULL GROUP BY userId
 ),
 t AS (
-  SELECT 'cancel' AS funnel, CAST(sum(ci) AS BIGINT) AS intent_users, CAST(sum(cd) AS BIGINT) AS completed_users FROM u
-  UNION ALL SELECT 'downgrade', CAST(sum(di) AS BIGINT), CAST(sum(dd) AS BIGINT) FROM u
-  UNION ALL SELECT 'upgrade', CAST(sum(ui) AS BIGINT), CAST(sum(ud) AS BIGINT) FROM u
+  SELECT 'cancel' AS funnel, CAST(sum(ci) AS BIGINT) AS intent_users, CAST(sum(ci * cd) AS BIGINT) AS completed_users FROM u
+  UNION ALL SELECT 'downgrade', CAST(sum(di) AS BIGINT), CAST(sum(di * dd) AS BIGINT) FROM u
+  UNION ALL SELECT 'upgrade', CAST(sum(ui) AS BIGINT), CAST(sum(ui * ud) AS BIGINT) FROM u
 )
 SELECT funnel, intent_users, completed_users,
        CASE WHEN intent_users > 0 THEN completed_users / intent_users END AS completion_rate

@@ -1,9 +1,9 @@
 """An activity-log table partitioned by event day, appended to once per batch.
 
 Each batch is written under its own ``batch`` sub-partition of every event day it
-touches, with dynamic partition overwrite.  Appending a batch again, or rerunning
-after a stop, rewrites exactly that batch's partitions, so the table holds every
-batch once.  Readers see the table partitioned (and pruned) by ``event_day``.
+touches, and then committed by a marker.  A committed batch is never written again;
+one that was stopped is overwritten by the next attempt, and readers do not see it
+before.  The table is partitioned (and pruned) by ``event_day``.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnkit.functions import epoch_day
+from churnkit.sources.storage import list_children, path_exists
 from churnkit.sources.tables import LOG_SCHEMA
 
 DAY_TABLE_SCHEMA = T.StructType(
@@ -30,6 +31,9 @@ def append_once(events: DataFrame, path: str, batch_id: str, ts_col: str = "ts",
     Range boundaries come from a sample, so the tasks stay balanced even when one
     day or one user holds a large share of the rows.
     """
+    marker = f"{path}/commits/{batch_id}"
+    if path_exists(events.sparkSession, f"{marker}/_SUCCESS"):
+        return
     cols = [f.name for f in LOG_SCHEMA.fields]
     keyed = events.select(*cols).withColumns({"event_day": epoch_day(ts_col), "batch": F.lit(batch_id)})
     if cluster:
@@ -38,10 +42,12 @@ def append_once(events: DataFrame, path: str, batch_id: str, ts_col: str = "ts",
         keyed.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("event_day", "batch")
-        .parquet(path)
+        .parquet(f"{path}/rows")
     )
+    events.sparkSession.range(1).coalesce(1).write.mode("overwrite").parquet(marker)
 
 
 def read_day_table(spark: SparkSession, path: str) -> DataFrame:
     """The stored day table, with its ``event_day`` and ``batch`` partition columns."""
-    return spark.read.schema(DAY_TABLE_SCHEMA).parquet(path)
+    done = [b for b in list_children(spark, f"{path}/commits") if path_exists(spark, f"{path}/commits/{b}/_SUCCESS")]
+    return spark.read.schema(DAY_TABLE_SCHEMA).parquet(f"{path}/rows").where(F.col("batch").isin(done))

@@ -28,8 +28,6 @@ from churnkit.streaming.landing import (
 )
 
 FEED_TABLE = "event_lines"
-# How far behind the newest event a late line may be and still count in its window.
-LATE_LINE_ALLOWANCE = "7 days"
 
 
 def feed(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -99,18 +97,17 @@ def streaming_churn_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_appended(spark, out, schema)
 
 
-def hourly_plays_stream(events: DataFrame, allowance: str = LATE_LINE_ALLOWANCE) -> DataFrame:
+def hourly_plays_stream(events: DataFrame) -> DataFrame:
     """Song plays per one-hour event-time window, late lines included.
 
-    The watermark trails the newest event time by ``allowance``; windows older than
-    that are final and dropped from state, so state stays bounded on a long stream.
+    There is no watermark: a line counts however late it comes, and one dated far ahead
+    costs no other line.  State grows by 24 small rows for each day of events.
     """
     plays = events.where((F.col("page") == "NextSong") & is_millis("ts")).withColumn(
         "event_time", F.timestamp_millis("ts")
     )
     return (
-        plays.withWatermark("event_time", allowance)
-        .groupBy(F.window("event_time", "1 hour"))
+        plays.groupBy(F.window("event_time", "1 hour"))
         .agg(F.count(F.lit(1)).alias("plays"))
         .select(F.col("window.start").alias("window_start"), "plays")
     )

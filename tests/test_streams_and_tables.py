@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from churnkit.plans import incremental, ingest
-from churnkit.sources.tables import read_table
+from churnkit.sources.tables import LOG_SCHEMA, read_table
 from churnkit.streaming import jobs
 from churnkit.streaming.landing import read_appended, read_last_batch, read_latest, run_to_end
 
@@ -100,16 +100,15 @@ def test_log_table_appends_each_batch_once(spark, sf_dir):
     first = _rows(incremental.log_table_by_day(spark, sf_dir))
     assert _rows(incremental.log_table_by_day(spark, sf_dir)) == first
     total = sum(r[1] for r in first)
-    assert total == read_table(spark, sf_dir, "listen_events").count() + ingest.landed_events(spark, sf_dir).count()
+    assert total == read_table(spark, sf_dir, "listen_events").count() + ingest.ingest_event_lines(spark, sf_dir).count()
 
 
 def test_upsert_equals_aggregate_of_both_inputs(spark, sf_dir):
     from churnkit.plans.common import raw_log
-    from churnkit.sources.tables import LOG_SCHEMA
 
     merged = incremental.incremental_user_features_upsert(spark, sf_dir)
     cols = [f.name for f in LOG_SCHEMA.fields]
-    both = raw_log(spark, sf_dir).select(*cols).unionByName(ingest.landed_events(spark, sf_dir).select(*cols))
+    both = raw_log(spark, sf_dir).select(*cols).unionByName(ingest.ingest_event_lines(spark, sf_dir).select(*cols))
     assert _rows(merged) == _rows(incremental.user_activity(both).select(*merged.columns))
     assert _rows(incremental.incremental_user_features_upsert(spark, sf_dir)) == _rows(merged)
 
@@ -126,3 +125,41 @@ def test_merge_paths_agree(spark):
     large = _rows(merge_user_activity(stored, batch, broadcast_rows=0))
     assert small == large
     assert small == [(1, 7, 5, 1, 1, 0, 0, 0, 0, 0, 200), (2, 3, 3, 0, 0, 0, 0, 0, 0, 1, 50), (3, 1, 1, 0, 0, 0, 0, 0, 0, 0, 300)]
+
+
+def _landing(spark, folder: str, rows: list[tuple[str, int, str]]) -> None:
+    """Add made-up landed lines to a tables folder."""
+    lines = spark.createDataFrame(rows, "file string, line_no bigint, line string").coalesce(1)
+    lines.write.mode("append").parquet(os.path.join(folder, "event_lines.parquet"))
+
+
+def test_later_batches_are_added_once(spark):
+    folder = tempfile.mkdtemp(prefix="run-batches-")
+    log = '{"ts":1790812800000,"userId":"1","page":"NextSong"}'
+    events = spark.createDataFrame([(log,)], "line string").select(F.from_json("line", LOG_SCHEMA).alias("e")).select("e.*")
+    events.write.parquet(os.path.join(folder, "listen_events.parquet"))
+    first = "landing/events/2026-11-28/batch-1.json"
+    _landing(spark, folder, [(first, 1, log), (first, 2, '{"ts":1} junk'), (first, 3, '{"ts":1}{"ts":2}'), (first, 4, '{"ts":1}]')])
+    assert ingest.ingest_event_lines(spark, folder).count() == 1
+    assert ingest.read_quarantine(spark, ingest.landing_path(spark, folder)).count() == 3
+    assert [r[1] for r in _rows(incremental.log_table_by_day(spark, folder))] == [2]
+    # A second batch has a file of the same name in another folder, and a new user.
+    second = "other/events/2026-11-28/batch-1.json"
+    _landing(spark, folder, [(second, 1, log.replace('"1"', '"2"'))])
+    for _ in range(2):
+        assert [r[1] for r in _rows(incremental.log_table_by_day(spark, folder))] == [3]
+        users = {r["userId"]: r["events"] for r in incremental.incremental_user_features_upsert(spark, folder).collect()}
+        assert users == {1: 2, 2: 1}
+        assert ingest.ingest_event_lines(spark, folder).count() == 2
+
+
+def test_late_and_far_dated_plays_count(spark):
+    day = 86_400_000
+    start = 1_790_812_800_000
+    # Made-up plays: one dated years ahead, then one thirty days behind the others.
+    batches = [[start + 30 * day, start + 3000 * day], [start]]
+    folder = tempfile.mkdtemp(prefix="run-late-")
+    for i, times in enumerate(batches):
+        _landing(spark, folder, [(f"2026-11-28/{i}.json", n, f'{{"ts":{t},"page":"NextSong"}}') for n, t in enumerate(times)])
+        plays = jobs.streaming_hourly_song_plays(spark, folder)
+    assert [r["plays"] for r in plays.collect()] == [1, 1, 1]
