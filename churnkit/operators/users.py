@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnkit.functions import epoch_day, is_millis
@@ -186,3 +186,53 @@ def funnel_counts(df: DataFrame, funnels=FUNNELS, user_col: str = "userId") -> D
     out = totals.select(F.inline(rows))
     rate = F.when(F.col("intent_users") > 0, F.col("completed_users") / F.col("intent_users"))
     return out.withColumn("completion_rate", rate)
+
+
+def cutoff_labels(df: DataFrame, cutoff_ms: int, user_col: str = "userId") -> DataFrame:
+    """Users to forecast at a cut-off time, and whether they churn from then on.
+
+    A user takes part with an event before the cut-off and no confirmed cancellation
+    before it.  Only millisecond-valued events count.
+    """
+    late = F.col("ts") >= cutoff_ms
+    gone = ~late & (F.col("page") == "Cancellation Confirmation")
+    users = _known_users(df, user_col).where(is_millis("ts")).groupBy(user_col).agg(
+        F.min("ts").alias("_first"),
+        F.coalesce(F.max(gone), F.lit(False)).alias("_gone"),
+        F.max(F.when(late & (F.col("churn") == 1), 1.0).otherwise(0.0)).alias("label"),
+    )
+    return users.where((F.col("_first") < cutoff_ms) & ~F.col("_gone")).select(user_col, "label")
+
+
+def gap_sessions(df: DataFrame, gap_ms: int = 1_800_000, user_col: str = "userId", session_col: str = "sessionId") -> DataFrame:
+    """Sessions that end where a user is idle for more than ``gap_ms``, compared with the log's own ids.
+
+    Events are ordered within a user's day only; a table with one row per user and day
+    carries the last event and the number of sessions over to the next day, so an
+    account with a large share of all events is still sorted in many tasks.
+    """
+    keys = [user_col, "_day"]
+    rows = _known_users(df, user_col).where(is_millis("ts")).select(user_col, session_col, "ts", epoch_day("ts").alias("_day"))
+    in_order, by_day = Window.partitionBy(*keys).orderBy("ts"), Window.partitionBy(user_col).orderBy("_day")
+    last = rows.groupBy(*keys).agg(F.max("ts").alias("_last")).withColumn("_before", F.lag("_last").over(by_day))
+    idle = F.col("ts") - F.coalesce(F.lag("ts").over(in_order), "_before")
+    rows = rows.join(last.drop("_last"), keys).withColumn("_new", F.coalesce(idle > gap_ms, F.lit(True)).cast("int"))
+    rows = rows.withColumn("_no", F.sum("_new").over(in_order))
+    begun = rows.groupBy(*keys).agg(F.sum("_new").alias("_begun"))
+    earlier = F.coalesce(F.sum("_begun").over(by_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    rows = rows.join(begun.select(*keys, earlier.alias("_earlier")), keys)
+    parts = rows.groupBy(user_col, (F.col("_no") + F.col("_earlier")).alias("session_no"), F.col(session_col).alias("_id")).agg(
+        F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.count("*").alias("events")
+    )
+    ids = parts.groupBy(F.col(user_col).alias("_user"), F.col("_id").alias("_own")).agg(F.sum("events").alias("_all"))
+    shared = ids.groupBy(F.col("_own").alias("_shared")).agg(F.count("*").alias("_users"))
+    parts = parts.join(ids, (parts[user_col] == ids["_user"]) & parts["_id"].eqNullSafe(ids["_own"]))
+    parts = parts.join(shared, F.col("_id") == F.col("_shared"), "left")
+    return parts.groupBy(user_col, "session_no").agg(
+        F.min("start_ts").alias("start_ts"),
+        F.max("end_ts").alias("end_ts"),
+        F.sum("events").alias("events"),
+        F.count("*").alias("log_ids"),
+        F.count_if(F.col("_users") > 1).alias("shared_ids"),
+        ((F.count("*") == 1) & (F.sum("events") == F.sum("_all"))).alias("matches_log"),
+    )

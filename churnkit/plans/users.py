@@ -13,7 +13,9 @@ from churnkit.operators.users import (
     activity_span,
     churn_by,
     churn_labels,
+    cutoff_labels,
     daily_activity,
+    gap_sessions,
     level_transitions as level_transitions_of,
     session_summary as session_summary_of,
 )
@@ -244,3 +246,24 @@ t AS (
 SELECT funnel, intent_users, completed_users,
        CASE WHEN intent_users > 0 THEN completed_users / intent_users END AS completion_rate
 FROM t"""
+
+
+# 2026-11-01 00:00 UTC: about half of the log lies on either side.
+FORECAST_CUTOFF_MS = 1_793_491_200_000
+
+
+def user_churn_features_cutoff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per user to forecast: nine measures from before a cut-off, churn from after it.
+
+    Nothing after the cut-off reaches a measure, so a model learns to forecast churn
+    instead of describing it.
+    """
+    w = working_log(spark, tables_dir)
+    early = w.where((F.col("ts") >= 1_000_000_000_000) & (F.col("ts") < FORECAST_CUTOFF_MS))
+    measures = user_features(early, require_all=False, songs_only=True)
+    return cutoff_labels(w, FORECAST_CUTOFF_MS).join(measures, "userId").select("userId", "label", *MEASURES)
+
+
+def session_gap_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions rebuilt from 30-minute gaps in activity, to check the log's own session ids."""
+    return gap_sessions(working_log(spark, tables_dir))
