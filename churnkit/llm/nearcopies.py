@@ -31,7 +31,7 @@ TREES = 14
 LABEL = 8
 DEPTH = 3
 REGION = 1024
-PARTNERS = 8
+PARTNERS = 12
 # How far a signature's similarity may fall short of the limit: over three standard deviations.
 SLACK = 0.12
 
@@ -181,15 +181,39 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return joined.select("a", "b", "set_a", "set_b").mapInArrow(confirm, "a long, b long")
 
 
-def _full_sets(docs: DataFrame, length: int) -> DataFrame:
+_BITS = 1 << 25
+
+
+def _bitmap(keys: DataFrame) -> np.ndarray:
+    """A bitmap of ``_BITS`` bits with the hash of every key set; never larger than 4 MB."""
+    at = F.pmod(F.xxhash64("key"), F.lit(_BITS)) + 1
+    parts = keys.groupBy(F.bitmap_bucket_number(at).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(at)).alias("bits"))
+    out = np.zeros(_BITS // 8, np.uint8)
+    for r in parts.collect():
+        bits = np.frombuffer(r["bits"], np.uint8)
+        out[(r["part"] - 1) * len(bits) :][: len(bits)] = bits
+    return out
+
+
+def _full_sets(docs: DataFrame, keys: DataFrame, length: int) -> DataFrame:
+    """The sets of the documents named in ``keys``.
+
+    A bitmap of hashed keys first drops most other documents where they are read, so that their
+    texts are not shuffled; the join then drops those that only share a bit.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(_bitmap(keys))
+
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            at = batch.column("at").to_numpy()
+            batch = batch.filter(pa.array((shared.value[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1))
             for rows, texts in slices(batch.column("text")):
                 found, edges = shingles(texts, length)
                 sets = [np.unique(found[a:b]).tobytes() for a, b in zip(edges[:-1], edges[1:], strict=True)]
-                yield pa.RecordBatch.from_arrays([batch.column("key")[rows], pa.array(sets, pa.binary())], ["node", "set"])
+                yield pa.RecordBatch.from_arrays([batch.column("key")[rows], pa.array(sets, pa.binary())], ["key", "set"])
 
-    return docs.mapInArrow(collect, "node long, set binary")
+    hashed = docs.withColumn("at", F.pmod(F.xxhash64("key"), F.lit(_BITS)))
+    return hashed.mapInArrow(collect, "key long, set binary").join(keys, "key", "left_semi").withColumnRenamed("key", "node")
 
 
 def near_copies(docs: DataFrame, length: int = 5, percent: int = 80, trees: int = TREES, key: str = "doc_id") -> DataFrame:
@@ -224,8 +248,8 @@ def near_copies(docs: DataFrame, length: int = 5, percent: int = 80, trees: int
     proposed = ordered.mapInArrow(_propose(percent / 100 - SLACK), "a long, b long, score float, first boolean").where("a <> b")
     proposed = stored(proposed.groupBy("a", "b").agg(F.max("score").alias("score"), F.max("first").alias("first")), "pairs")
 
-    involved = proposed.select(F.col("a").alias("key")).union(proposed.select("b")).distinct()
-    sets = stored(_full_sets(rows.join(involved, "key", "left_semi"), length).dropDuplicates(["node"]), "sets")
+    involved = stored(proposed.select(F.col("a").alias("key")).union(proposed.select("b")).distinct(), "involved")
+    sets = stored(_full_sets(rows, involved, length).dropDuplicates(["node"]), "sets")
     links = stored(_confirmed(proposed.where("first"), sets, percent), "links")
     found = components(links)
     # Whatever else was proposed matters only between texts that are not connected yet.
