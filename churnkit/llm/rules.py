@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from churnkit.llm.members import likely_members
 from churnkit.llm.storage import read_corpus
 from churnkit.llm.textbytes import WHITE, Texts, mixed, runs, sequence_hashes, slices, span_hashes, words
 
@@ -148,5 +149,7 @@ def document_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rule counts and verdict of every document; trusted are those labelled good and not toxic."""
     docs = read_corpus(spark, tables_dir)
     labels = read_corpus(spark, tables_dir, "labels").where("quality = 1 and toxic = 0").select("doc_id")
-    ratios = log_ratios(corpus_counts(docs.join(labels, "doc_id", "left_semi")), corpus_counts(docs))
+    trusted = labels.withColumnRenamed("doc_id", "key")
+    rows = likely_members(docs.select(F.col("doc_id").alias("key"), "text"), trusted).join(trusted, "key", "left_semi")
+    ratios = log_ratios(corpus_counts(rows), corpus_counts(docs))
     return judged(docs, ratios)
