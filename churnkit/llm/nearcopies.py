@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnkit.llm.components import components
+from churnkit.llm.members import likely_members
 from churnkit.llm.storage import read_corpus, stored
 from churnkit.llm.textbytes import Texts, sequence_hashes, slices, span_hashes, words
 
@@ -181,39 +182,18 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return joined.select("a", "b", "set_a", "set_b").mapInArrow(confirm, "a long, b long")
 
 
-_BITS = 1 << 25
-
-
-def _bitmap(keys: DataFrame) -> np.ndarray:
-    """A bitmap of ``_BITS`` bits with the hash of every key set; never larger than 4 MB."""
-    at = F.pmod(F.xxhash64("key"), F.lit(_BITS)) + 1
-    parts = keys.groupBy(F.bitmap_bucket_number(at).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(at)).alias("bits"))
-    out = np.zeros(_BITS // 8, np.uint8)
-    for r in parts.collect():
-        bits = np.frombuffer(r["bits"], np.uint8)
-        out[(r["part"] - 1) * len(bits) :][: len(bits)] = bits
-    return out
-
-
 def _full_sets(docs: DataFrame, keys: DataFrame, length: int) -> DataFrame:
-    """The sets of the documents named in ``keys``.
-
-    A bitmap of hashed keys first drops most other documents where they are read, so that their
-    texts are not shuffled; the join then drops those that only share a bit.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(_bitmap(keys))
+    """The sets of the documents named in ``keys``; texts of others are dropped before the join."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at = batch.column("at").to_numpy()
-            batch = batch.filter(pa.array((shared.value[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1))
             for rows, texts in slices(batch.column("text")):
                 found, edges = shingles(texts, length)
                 sets = [np.unique(found[a:b]).tobytes() for a, b in zip(edges[:-1], edges[1:], strict=True)]
                 yield pa.RecordBatch.from_arrays([batch.column("key")[rows], pa.array(sets, pa.binary())], ["key", "set"])
 
-    hashed = docs.withColumn("at", F.pmod(F.xxhash64("key"), F.lit(_BITS)))
-    return hashed.mapInArrow(collect, "key long, set binary").join(keys, "key", "left_semi").withColumnRenamed("key", "node")
+    sets = likely_members(docs, keys).mapInArrow(collect, "key long, set binary")
+    return sets.join(keys, "key", "left_semi").withColumnRenamed("key", "node")
 
 
 def near_copies(docs: DataFrame, length: int = 5, percent: int = 80, trees: int = TREES, key: str = "doc_id") -> DataFrame:
