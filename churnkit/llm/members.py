@@ -6,15 +6,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BITS = 1 << 25
 
 
-def _bitmap(keys: DataFrame) -> np.ndarray:
-    """A bitmap of ``BITS`` bits with the hash of every key set; never larger than 4 MB."""
-    at = F.pmod(F.xxhash64("key"), F.lit(BITS)) + 1
+def key_bit() -> Column:
+    """The bit that stands for a row's ``key``."""
+    return F.pmod(F.xxhash64("key"), F.lit(BITS))
+
+
+def bitmap(keys: DataFrame) -> np.ndarray:
+    """A bitmap of ``BITS`` bits with the bit of every key set; never larger than 4 MB."""
+    at = key_bit() + 1
     parts = keys.groupBy(F.bitmap_bucket_number(at).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(at)).alias("bits"))
     out = np.zeros(BITS // 8, np.uint8)
     for r in parts.collect():
@@ -23,17 +28,22 @@ def _bitmap(keys: DataFrame) -> np.ndarray:
     return out
 
 
+def are_set(bits: np.ndarray, at: pa.Array) -> pa.Array:
+    """Which of the given bits are set."""
+    at = at.to_numpy()
+    return pa.array((bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1)
+
+
 def likely_members(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows whose ``key`` is in ``keys``, and few others: those that share a bit with one.
 
     A join can then drop the others exactly, and shuffles little more than it returns.
     """
-    shared = rows.sparkSession.sparkContext.broadcast(_bitmap(keys))
+    shared = rows.sparkSession.sparkContext.broadcast(bitmap(keys))
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at = batch.column(batch.num_columns - 1).to_numpy()
-            found = (shared.value[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
-            yield batch.select(range(batch.num_columns - 1)).filter(pa.array(found))
+            last = batch.num_columns - 1
+            yield batch.select(range(last)).filter(are_set(shared.value, batch.column(last)))
 
-    return rows.withColumn("at", F.pmod(F.xxhash64("key"), F.lit(BITS))).mapInArrow(choose, rows.schema)
+    return rows.withColumn("at", key_bit()).mapInArrow(choose, rows.schema)

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnkit.llm.components import components
-from churnkit.llm.members import likely_members
+from churnkit.llm.members import are_set, bitmap, key_bit
 from churnkit.llm.storage import read_corpus, stored
 from churnkit.llm.textbytes import Texts, sequence_hashes, slices, span_hashes, words
 
@@ -183,16 +183,18 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _full_sets(docs: DataFrame, keys: DataFrame, length: int) -> DataFrame:
-    """The sets of the documents named in ``keys``; texts of others are dropped before the join."""
+    """The sets of the documents named in ``keys``; most others are dropped as they are read."""
+    shared = docs.sparkSession.sparkContext.broadcast(bitmap(keys))
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(are_set(shared.value, batch.column("at")))
             for rows, texts in slices(batch.column("text")):
                 found, edges = shingles(texts, length)
                 sets = [np.unique(found[a:b]).tobytes() for a, b in zip(edges[:-1], edges[1:], strict=True)]
                 yield pa.RecordBatch.from_arrays([batch.column("key")[rows], pa.array(sets, pa.binary())], ["key", "set"])
 
-    sets = likely_members(docs, keys).mapInArrow(collect, "key long, set binary")
+    sets = docs.withColumn("at", key_bit()).mapInArrow(collect, "key long, set binary")
     return sets.join(keys, "key", "left_semi").withColumnRenamed("key", "node")
 
 

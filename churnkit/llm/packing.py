@@ -5,8 +5,8 @@ are cut at full sequences; what is left of each goes, longest first, to the chea
 sequence that has room.  As many sequences are open as the ids need, so that hardly any padding
 is left; when nothing has room for a piece, it is cut to fill what there is.
 
-Each task packs its own documents in groups of ``GROUP``, without a shuffle: every group leaves
-less than one sequence of padding.
+Each task packs its own documents in groups of about ``GROUP`` documents or ``GROUP_IDS`` ids,
+whichever is reached first, without a shuffle: every group leaves less than one sequence of padding.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ from churnkit.llm.tokenfiles import _with_end
 from churnkit.llm.tokens import default_tokenizer, encoder, tokenizer_json
 
 GROUP = 4096
+GROUP_IDS = 1 << 21
 # Cost of an id by itself, and of each pair of ids of one document in a sequence.
 LINEAR_COST = 1.0
 QUADRATIC_COST = 1.0 / 512
@@ -109,18 +110,21 @@ def packed(docs: DataFrame, tokenizer: str, end_id: int = 0, capacity: int = 102
                 *(pa.array(x) for x in (sizes[table[:, 0]], table[:, 3], table[:, 4])),
             ]
             if with_ids:
-                out.append(pa.array([x.astype(np.int32) for x in cut], pa.list_(pa.int32())))
+                edges = np.concatenate(([0], np.cumsum(table[:, 2]))).astype(np.int32)
+                out.append(pa.ListArray.from_arrays(edges, np.concatenate(cut).view(np.int32)))
             return pa.RecordBatch.from_arrays(out, names=schema.names)
 
-        held_keys, held = [], []
+        held_keys, held, n_ids = [], [], 0
         for batch in batches:
-            for found, texts in slices(batch.column("text"), 8 << 20):
+            for found, texts in slices(batch.column("text")):
                 ids, edges = _with_end(*encoder(definition).encode(texts), end_id)
-                held_keys.append(batch.column("key")[found])
+                # A copy, as a slice would keep the whole batch in memory.
+                held_keys.append(batch.column("key").take(pa.array(range(found.start, found.stop))))
                 held += [ids[a:b].astype("<u4") for a, b in zip(edges[:-1], edges[1:], strict=True)]
-                if len(held) >= GROUP:
+                n_ids += len(ids)
+                if len(held) >= GROUP or n_ids >= GROUP_IDS:
                     yield group(pa.concat_arrays(held_keys), held)
-                    held_keys, held = [], []
+                    held_keys, held, n_ids = [], [], 0
         if held:
             yield group(pa.concat_arrays(held_keys), held)
 
