@@ -114,3 +114,48 @@ def top_risk(pred: DataFrame, k: int = 25, raw_col: str = "rawPrediction", id_co
     scored = pred.withColumn("raw0", vector_to_array(raw_col)[0])
     order = [F.col("raw0").asc()] + ([F.col(id_col).asc()] if id_col else [])
     return scored.orderBy(*order).limit(k)
+
+
+def ranking_quality(scores: DataFrame, keys: Sequence[str], steps: int = 1024) -> DataFrame:
+    """Per group: rows, churned rows, area under the ROC curve, and the best churn F1 with its threshold.
+
+    ``scores`` has ``score`` (0 to 1) and a 0/1 ``label``.  Rows are counted per distinct score, and
+    running counts are taken within one of ``steps`` bands of scores and then across bands, so a
+    large group is never sorted in one task.
+    """
+    churned = F.count_if(F.col("label") == 1)
+    counts = scores.groupBy(*keys, "score").agg(F.count("*").alias("n"), churned.alias("pos"))
+    counts = counts.withColumn("band", F.floor(F.col("score") * steps))
+    bands = counts.groupBy(*keys, "band").agg(F.sum("n").alias("band_n"), F.sum("pos").alias("band_pos"))
+    group = Window.partitionBy(*keys)
+    higher = group.orderBy(F.desc("band")).rowsBetween(Window.unboundedPreceding, -1)
+    bands = bands.select(
+        *keys,
+        "band",
+        F.coalesce(F.sum("band_n").over(higher), F.lit(0)).alias("above_n"),
+        F.coalesce(F.sum("band_pos").over(higher), F.lit(0)).alias("above_pos"),
+        F.sum("band_pos").over(group).alias("all_pos"),
+    )
+    within = Window.partitionBy(*keys, "band").orderBy(F.desc("score"))
+    rows = counts.withColumns({"top_n": F.sum("n").over(within), "top_pos": F.sum("pos").over(within)}).join(bands, [*keys, "band"])
+    taken, hits = F.col("top_n") + F.col("above_n"), F.col("top_pos") + F.col("above_pos")
+    f1 = 2 * hits / (taken + F.col("all_pos"))
+    # Each other row is outranked by the churned rows above it and ties with those of its score.
+    others = F.col("n") - F.col("pos")
+    out = rows.groupBy(*keys).agg(
+        F.sum("n").alias("rows"),
+        F.sum("pos").alias("churned"),
+        F.sum(others * (hits - F.col("pos") / 2)).alias("won"),
+        F.max(f1).alias("best_f1"),
+        F.max_by("score", f1).alias("best_threshold"),
+    )
+    pairs = F.col("churned").cast("double") * (F.col("rows") - F.col("churned"))
+    any_churned = F.col("churned") > 0
+    return out.select(
+        *keys,
+        "rows",
+        "churned",
+        F.when(pairs > 0, F.col("won") / pairs).alias("auc"),
+        F.when(any_churned, F.col("best_f1")).alias("best_f1"),
+        F.when(any_churned, F.col("best_threshold")).alias("best_threshold"),
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnkit.operators.evaluation import classification_metrics, confusion, top_k_per_group
+from churnkit.operators.evaluation import classification_metrics, confusion, ranking_quality, top_k_per_group
 from churnkit.sources.tables import read_table
 
 RUN_KEYS = ("run_id", "model")
@@ -101,3 +101,9 @@ SELECT model, run_id, count(*) AS rows, count(DISTINCT userId) AS users,
   count(label) AS labelled,
   CASE WHEN count(label) = 0 THEN NULL ELSE count(*) FILTER (WHERE label = 1.0) / count(label) END AS actual_rate
 FROM churn_predictions GROUP BY model, run_id ORDER BY model, run_id"""
+
+
+def churn_ranking_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well each stored run and model ranks churners, and the threshold that finds them best."""
+    labelled = _scores(spark, tables_dir).where("label is not null")
+    return ranking_quality(labelled.withColumn("score", F.col("probability")[1]), RUN_KEYS)
