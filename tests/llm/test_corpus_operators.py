@@ -124,6 +124,23 @@ def test_personal_data_is_checked():
     assert personal.redact(None) is None and personal.find_spans("") == []
 
 
+@pytest.mark.parametrize(
+    "text",
+    [
+        "IBAN {} BIC COBADEFF",
+        "pay to {} Please",
+        "bank account REF AB12 {} 2024",
+        "iban {}, or {}",
+    ],
+)
+@pytest.mark.parametrize("number", ["DE89370400440532013000", "DE89 3704 0044 0532 0130 00", "NO93 8601 1117 947"])
+def test_account_numbers_end_before_what_follows(text, number):
+    # The numbers are the public specimens of their countries, the sentences are made up for the test.
+    whole = text.replace("{}", number)
+    assert [whole[s.start : s.end] for s in personal.find_spans(whole) if s.kind == "iban"] == [number] * text.count("{}")
+    assert personal.redact(whole) == text.replace("{}", "<IBAN>")
+
+
 def test_mix_meets_its_targets(spark, docs):
     targets = mixing.capped_targets({"a": 10, "b": 100, None: 100}, {"a": 5, "b": 2, None: 1})
     assert targets == {"a": 30.0, "b": 120.0, None: 60.0}
