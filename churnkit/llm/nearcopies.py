@@ -11,6 +11,13 @@ most central node.
 Proposed pairs are confirmed on the full sets, the most promising ones first; pairs that the
 confirmed links already connect need no look.  A group of many copies therefore costs a few pairs
 per copy, is sorted into many tasks, and is never gathered.
+
+The trees leave some links out: those between parts of a region, and those of texts with many
+closer neighbours.  An exact search finds them.  With all shingles in one order, rare ones first,
+two linked texts share one of their leading shingles.  Lists of texts by leading shingle therefore
+hold every link, and only lists that more than one component shares are still of interest.  First
+each text in them is compared with the list's best-linked one, until that joins nothing more; then
+all pairs that are left are compared, unless their leading shingles rule a link out.
 """
 
 from __future__ import annotations
@@ -24,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnkit.llm.components import components
-from churnkit.llm.members import are_set, bitmap, key_bit
+from churnkit.llm.members import are_set, bitmap, key_bit, likely_members
 from churnkit.llm.storage import read_corpus, stored
 from churnkit.llm.textbytes import Texts, sequence_hashes, slices, span_hashes, words
 
@@ -35,6 +42,9 @@ REGION = 1024
 PARTNERS = 12
 # How far a signature's similarity may fall short of the limit: over three standard deviations.
 SLACK = 0.12
+# Counters for how often shingles occur, told apart by their highest bits, and how many travel together.
+_COUNTER_BITS = 22
+_COUNTERS_TOGETHER = 1 << 16
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -198,6 +208,105 @@ def _full_sets(docs: DataFrame, keys: DataFrame, length: int) -> DataFrame:
     return sets.join(keys, "key", "left_semi").withColumnRenamed("key", "node")
 
 
+def _frequencies(docs: DataFrame, length: int) -> np.ndarray:
+    """About how often the shingles of each counter occur, from a quarter of the texts."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << _COUNTER_BITS, np.uint32)
+        for batch in batches:
+            for _, texts in slices(batch.column("text")):
+                np.add.at(counts, shingles(texts, length)[0] >> np.uint64(64 - _COUNTER_BITS), np.uint32(1))
+        for part, some in enumerate(counts.reshape(-1, _COUNTERS_TOGETHER)):
+            if some.any():
+                yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([some.tobytes()], pa.binary())], ["part", "counts"])
+
+    def add(parts: pa.Table) -> pa.Table:
+        total = np.zeros(_COUNTERS_TOGETHER, np.uint64)
+        for x in parts["counts"]:
+            total += np.frombuffer(x.as_buffer(), np.uint32)
+        return pa.table([parts["part"][:1], pa.array([np.minimum(total, 65535).astype(np.uint16).tobytes()], pa.binary())], ["part", "counts"])
+
+    kind = "part int, counts binary"
+    some = docs.where(F.pmod(F.xxhash64("key"), F.lit(4)) == 0).select("text")
+    out = np.zeros(1 << _COUNTER_BITS, np.uint16).reshape(-1, _COUNTERS_TOGETHER)
+    for r in some.mapInArrow(count, kind).groupBy("part").applyInArrow(add, kind).collect():
+        out[r["part"]] = np.frombuffer(r["counts"], np.uint16)
+    return out.ravel()
+
+
+def _leading(docs: DataFrame, length: int, percent: int) -> DataFrame:
+    """``(node, size, leading)``: of each text its rarest shingles, one of which every linked text leads with too.
+
+    Any order of shingles gives all links; rare ones first give short lists.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(_frequencies(docs, length))
+
+    def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, texts in slices(batch.column("text")):
+                found, edges = shingles(texts, length)
+                often = shared.value[found >> np.uint64(64 - _COUNTER_BITS)]
+                sizes, leading = [], []
+                for a, b in zip(edges[:-1], edges[1:], strict=True):
+                    distinct, at = np.unique(found[a:b], return_index=True)
+                    n = len(distinct)
+                    sizes.append(n)
+                    # A linked text shares at least percent * n / 100 of them, so it misses no more than the rest.
+                    leading.append(distinct[np.argsort(often[a:b][at], kind="stable")[: n + -percent * n // 100 + 1]].view(np.int64))
+                ends = np.cumsum([0, *map(len, leading)]).astype(np.int32)
+                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(leading)))
+                yield pa.RecordBatch.from_arrays([batch.column("key")[rows], pa.array(sizes, pa.int64()), lists], ["node", "size", "leading"])
+
+    return docs.where("key is not null").mapInArrow(lead, "node long, size long, leading array<long>")
+
+
+def _joined(found: DataFrame, links: DataFrame) -> DataFrame:
+    """The components after more links."""
+    return components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links.select("a", "b")))
+
+
+def _completed(docs: DataFrame, nodes: DataFrame, found: DataFrame, links: DataFrame, length: int, percent: int) -> DataFrame:
+    """The components ``found`` from ``links``, joined by all links that are missing between them."""
+
+    def named(rows: DataFrame) -> DataFrame:
+        return rows.join(found, "node", "left").withColumn("of", F.coalesce("component", "node")).drop("component")
+
+    def enough(shared: F.Column, size_a: str, size_b: str) -> F.Column:
+        return (100 + percent) * shared >= percent * (F.col(size_a) + F.col(size_b))
+
+    def new_links(pairs: DataFrame, a: str, b: str) -> DataFrame:
+        # Two texts share no more than what follows a common shingle, if that is their first.
+        rest = F.least(F.col(f"{a}.size") - F.col(f"{a}.place"), F.col(f"{b}.size") - F.col(f"{b}.place"))
+        pairs = pairs.where(enough(rest, f"{a}.size", f"{b}.size"))
+        pairs = pairs.select(F.least(f"{a}.node", f"{b}.node").alias("a"), F.greatest(f"{a}.node", f"{b}.node").alias("b")).distinct()
+        # Nor more than the leading shingles they share and all others of one of them.
+        for x in "ab":
+            pairs = pairs.join(leading.select(F.col("node").alias(x), F.col("size").alias(f"size_{x}"), F.col("leading").alias(f"leading_{x}")), x)
+        others = F.greatest(*[F.col(f"size_{x}") - F.size(f"leading_{x}") for x in "ab"])
+        likely = pairs.where(enough(F.size(F.array_intersect("leading_a", "leading_b")) + others, "size_a", "size_b"))
+        likely = stored(likely.select("a", "b").distinct(), "pairs")
+        involved = stored(likely.select(F.col("a").alias("key")).union(likely.select("b")).distinct(), "involved")
+        sets = stored(_full_sets(docs, involved, length).dropDuplicates(["node"]), "sets")
+        return stored(_confirmed(likely, sets, percent), "links")
+
+    leading = _leading(docs, length, percent).join(nodes.select("node").distinct(), "node", "left_semi")
+    leading = stored(leading.dropDuplicates(["node", "leading"]), "leading")
+    listed = named(leading).select("node", "size", "of", F.posexplode("leading").alias("place", "key"))
+    several = stored(listed.groupBy("key").agg(F.min("of").alias("low"), F.max("of").alias("high")).where("low < high").select("key"), "shared")
+    listed = stored(likely_members(listed.drop("of"), several).join(several, "key", "left_semi"), "lists")
+
+    while True:
+        linked = links.select(F.col("a").alias("node")).union(links.select("b")).groupBy("node").agg(F.count("*").alias("links"))
+        member = F.struct(F.coalesce("links", F.lit(0)).alias("links"), "node", "of", "size", "place")
+        best = named(listed).join(linked, "node", "left").groupBy("key").agg(F.max(member).alias("best"))
+        fresh = new_links(named(listed).alias("x").join(best, "key").where(F.col("x.of") != F.col("best.of")), "x", "best")
+        if fresh.isEmpty():
+            break
+        found, links = _joined(found, fresh), links.union(fresh)
+    x, y = (named(listed).alias(n) for n in "xy")
+    return _joined(found, new_links(x.join(y, F.col("x.key") == F.col("y.key")).where(F.col("x.of") < F.col("y.of")), "x", "y"))
+
+
 def near_copies(docs: DataFrame, length: int = 5, percent: int = 80, trees: int = TREES, key: str = "doc_id") -> DataFrame:
     """``(key, n_shingles, component_id, kept)`` for every row, over links of ``percent`` similarity.
 
@@ -238,7 +347,8 @@ def near_copies(docs: DataFrame, length: int = 5, percent: int = 80, trees: int
     a, b = (found.select(F.col("node").alias(x), F.col("component").alias(f"of_{x}")) for x in "ab")
     apart = F.coalesce("of_a", "a") != F.coalesce("of_b", "b")
     rest = proposed.where("not first").join(a, "a", "left").join(b, "b", "left").where(apart)
-    found = components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(_confirmed(rest, sets, percent)))
+    found = _joined(found, _confirmed(rest, sets, percent))
+    found = _completed(rows, nodes, found, links, length, percent)
 
     named = nodes.select("digest", "node").join(found, "node", "left").select("digest", F.coalesce("component", "node").alias("component"))
     component = F.when(F.col("key").isNotNull(), F.coalesce("component", "key"))

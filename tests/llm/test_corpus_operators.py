@@ -83,6 +83,21 @@ def test_near_copies_equal_all_comparisons(docs, plain):
     }
 
 
+def _changed(words: list[str], at: list[int], name: str) -> list[str]:
+    return [f"{name}-{i}" if i in at else w for i, w in enumerate(words)]
+
+
+def test_copies_that_resemble_only_their_original_stay_together(spark):
+    # Made-up words.  Two changed words leave 88 % in common with the original, and mostly 78 % with each other.
+    rng = random.Random(3)
+    original = [f"word{i}" for i in range(100)]
+    texts = [_changed(original, [rng.randrange(3, 47), rng.randrange(50, 97)], f"own{n}") for n in range(6000)]
+    texts[4321] = original
+    frame = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    got = nearcopies.near_copies(frame, length=3, percent=85)
+    assert got.where("component_id <> 0").count() == 0
+
+
 def test_token_files_give_back_the_ids(spark, docs, plain):
     path = new_folder(spark, "test-tokens")
     tokenfiles.write_tokens(docs, path, default_tokenizer("word_bpe_49k.json"), end_id=2)
