@@ -98,6 +98,19 @@ def test_copies_that_resemble_only_their_original_stay_together(spark):
     assert got.where("component_id <> 0").count() == 0
 
 
+def test_families_joined_by_one_pair_are_one_group(spark):
+    # Made-up words.  Only the first texts of two families are linked, and each has 39 closer relatives.
+    rows = []
+    for case in range(30):
+        first = [f"word{case}x{i}" for i in range(300)]
+        second = _changed(first, [20, 50, 80, 110, 140, 170, 200], "second")
+        for family, words in enumerate((first, second)):
+            rows.append((1000 * case + 40 * family, " ".join(_changed(words, [220, 230], "both"))))
+            rows += [(1000 * case + 40 * family + n, " ".join(_changed(words, [250 + n], f"own{family}x{n}"))) for n in range(1, 40)]
+    got = nearcopies.near_copies(spark.createDataFrame(rows, "doc_id bigint, text string"), length=3, percent=86)
+    assert got.where("component_id <> doc_id - doc_id % 1000").count() == 0
+
+
 def test_token_files_give_back_the_ids(spark, docs, plain):
     path = new_folder(spark, "test-tokens")
     tokenfiles.write_tokens(docs, path, default_tokenizer("word_bpe_49k.json"), end_id=2)
