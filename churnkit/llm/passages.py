@@ -7,7 +7,9 @@ first and sorted there:
 1. Each document is cut into stretches of neighbouring strings that share a *guide*, the smallest
    hash of the ``GUIDE`` bytes at any place in the string.  Equal strings have equal guides.
    Stretches are dealt by guide.  Where whole stretches are equal, all but those of the smallest
-   key go, and no text needs to move for that.
+   key go, and no text needs to move for that.  A guide that very many different stretches share,
+   as at the edges of a common passage, would gather them all in one place; their strings are
+   dealt one by one instead, each by its own hash.
 2. Different stretches with one guide may still share strings.  Only their text is fetched, and a
    Burrows-Wheeler transform of it is searched breadth-first: intervals of suffixes that share
    ``n`` bytes are extended backwards to those that share ``n + 1``, until ``LEAST`` is reached.
@@ -37,6 +39,9 @@ GUIDE = 20
 # Text bytes whose stretches, or documents, are worked on together.
 _TOGETHER = 8 << 20
 _HELD = 32 << 20
+# Different stretches that may share a guide, and text bytes that are enough to tell which guides have more.
+MOST = 16_384
+_SAMPLE = 32 << 20
 _NO_KEY = np.iinfo(np.int64).max
 _PLACES = [("key", "<i8"), ("start", "<i4"), ("size", "<i4")]
 
@@ -68,6 +73,34 @@ def stretches(texts: Texts, least: int = LEAST, guide: int = GUIDE) -> tuple[np.
     return lowest[starts], np.searchsorted(texts.offsets, starts, "right") - 1, starts, ends
 
 
+def string_by_string(texts: Texts, found: tuple[np.ndarray, ...], common: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The stretches ``found``, those with a common guide cut into their strings, guided by their own hashes."""
+    guides, of, starts, ends = found
+    cut = np.isin(guides, common)
+    if not cut.any():
+        return found
+    n = (ends - starts)[cut] - LEAST + 1
+    at = np.arange(n.sum()) + np.repeat(starts[cut] - np.cumsum(n) + n, n)
+    strings = (span_hashes(texts.data, at, at + LEAST), np.repeat(of[cut], n), at, at + LEAST)
+    return tuple(np.concatenate((x[~cut], y)) for x, y in zip(found, strings, strict=True))
+
+
+def _common_guides(rows: DataFrame, total: int, most: int) -> np.ndarray:
+    """Guides of more than about ``most`` different stretches.  The result is right with any choice of them."""
+    share = 1 + total // _SAMPLE
+
+    def guides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, texts in slices(batch.column("text")):
+                found, _, starts, ends = stretches(texts)
+                contents = span_hashes(texts.data, starts, ends)
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(contents.view(np.int64))], ["guide", "content"])
+
+    some = rows.where(F.pmod(F.xxhash64("key"), F.lit(share)) == 0).select("text")
+    counts = some.mapInArrow(guides, "guide long, content long").distinct().groupBy("guide").count()
+    return np.array([r["guide"] for r in counts.where(F.col("count") > most // share).collect()], np.int64).view(np.uint64)
+
+
 def shared_starts(data: np.ndarray, owners: np.ndarray, least: int = LEAST) -> np.ndarray:
     """Where in ``data`` a ``least``-byte string starts that also starts at a place of a smaller owner.
 
@@ -156,8 +189,8 @@ def _later_copies(guides: np.ndarray, contents: np.ndarray, places: np.ndarray)
 _SENT = "bucket int, guides binary, contents binary, places binary, gone binary"
 
 
-def _send(buckets: int):
-    """Deal all stretches of a task's documents by guide."""
+def _send(buckets: int, common: np.ndarray):
+    """Deal all stretches of a task's documents by guide, and by key those that are known to go."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -167,7 +200,8 @@ def _send(buckets: int):
             order, gone = _later_copies(guides, contents, places)
             gone_at = np.zeros(len(order), bool)
             gone_at[order] = gone
-            for b, items in _deal((guides % np.uint64(buckets)).astype(np.int64), buckets):
+            by = np.where(gone_at, _by_key(places["key"], buckets), (guides % np.uint64(buckets)).astype(np.int64))
+            for b, items in _deal(by, buckets):
                 stay, go = items[~gone_at[items]], items[gone_at[items]]
                 row = [b, (guides[stay] >> np.uint64(32)).astype("<u4").tobytes()]
                 row += [contents[stay].astype("<u8").tobytes(), _packed(places[stay]), _packed(places[go])]
@@ -176,7 +210,7 @@ def _send(buckets: int):
         for batch in batches:
             keys = batch.column("key").to_numpy()
             for rows, texts in slices(batch.column("text")):
-                guides, of, starts, ends = stretches(texts)
+                guides, of, starts, ends = string_by_string(texts, stretches(texts), common)
                 places = np.zeros(len(guides), _PLACES)
                 places["key"], places["start"], places["size"] = keys[rows][of], starts - texts.offsets[of], ends - starts
                 held.append((guides, span_hashes(texts.data, starts, ends), places))
@@ -311,17 +345,19 @@ def _remove(said: pa.Table, docs: pa.Table) -> pa.Table:
     return pa.table(columns, ["key", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
-def without_repeats(docs: DataFrame, key: str = "doc_id", digest_only: bool = False) -> DataFrame:
+def without_repeats(docs: DataFrame, key: str = "doc_id", digest_only: bool = False, most: int = MOST) -> DataFrame:
     """``(key, n_bytes, n_removed, n_spans, kept)`` for every row: what is left of its text.
 
     ``kept`` holds the remaining bytes, or the hexadecimal SHA-256 of them with ``digest_only``.  A
     null text counts as empty.  Rows of equal key count as one document.  A row without a key
-    neither loses bytes nor costs others any.
+    neither loses bytes nor costs others any.  Guides of more than ``most`` different stretches are
+    spread over many tasks, which changes nothing in the result.
     """
     rows = docs.select(F.col(key).cast("long").alias("key"), "text")
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = 1 + total // _TOGETHER
-    sent = rows.where("key is not null and octet_length(text) >= 50").mapInArrow(_send(buckets), _SENT)
+    long = rows.where("key is not null and octet_length(text) >= 50")
+    sent = long.mapInArrow(_send(buckets, _common_guides(long, total, most)), _SENT)
     said = stored(sent.groupBy("bucket").applyInArrow(_compare(buckets), _SAID), "stretches")
     by_bucket = rows.withColumn("doc_bucket", _bucket("key", buckets)).groupBy("doc_bucket")
     fetched = said.where("wanted is not null").groupBy("doc_bucket").cogroup(by_bucket).applyInArrow(_fetch, _FETCHED)

@@ -48,9 +48,10 @@ def plain(docs):
     return dict(sorted((r["doc_id"], r["text"] or "") for r in docs.collect()))
 
 
-def test_passages_equal_a_search_of_all_strings(docs, plain):
+@pytest.mark.parametrize("most", [passages.MOST, 1])
+def test_passages_equal_a_search_of_all_strings(docs, plain, most):
     first: dict[bytes, int] = {}
-    got = {r["doc_id"]: r for r in passages.without_repeats(docs).collect()}
+    got = {r["doc_id"]: r for r in passages.without_repeats(docs, most=most).collect()}
     assert got.keys() == plain.keys()
     for i, text in plain.items():
         data = text.encode()
@@ -62,6 +63,20 @@ def test_passages_equal_a_search_of_all_strings(docs, plain):
         assert bytes(got[i]["kept"]) == np.frombuffer(data, np.uint8)[~gone].tobytes()
 
 
+def test_edges_of_a_common_passage_are_not_gathered():
+    # Made-up texts: one passage between different words.
+    passage = " ".join(f"passage{i}" for i in range(30))
+    texts = texts_of(pa.array([f"{i:09} before {passage} after {i:09}" for i in range(500)]))
+
+    def largest(found: tuple) -> int:
+        pairs = set(zip(found[0].tolist(), (texts.data[a:b].tobytes() for a, b in zip(found[2], found[3], strict=True)), strict=True))
+        return int(np.unique(np.array([g for g, _ in pairs], np.uint64), return_counts=True)[1].max())
+
+    found = passages.stretches(texts)
+    assert largest(found) > 400
+    assert largest(passages.string_by_string(texts, found, np.unique(found[0]))) == 1
+
+
 def test_near_copies_equal_all_comparisons(docs, plain):
     def shingles(text: str) -> set:
         w = text.translate({c: c + 32 for c in range(65, 91)}).split()
