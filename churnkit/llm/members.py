@@ -17,9 +17,9 @@ def key_bit() -> Column:
     return F.pmod(F.xxhash64("key"), F.lit(BITS))
 
 
-def bitmap(keys: DataFrame) -> np.ndarray:
-    """A bitmap of ``BITS`` bits with the bit of every key set; never larger than 4 MB."""
-    at = key_bit() + 1
+def bitmap(keys: DataFrame, bit: Column | None = None) -> np.ndarray:
+    """A bitmap of ``BITS`` bits with the ``bit`` of every key set; never larger than 4 MB."""
+    at = (key_bit() if bit is None else bit) + 1
     parts = keys.groupBy(F.bitmap_bucket_number(at).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(at)).alias("bits"))
     out = np.zeros(BITS // 8, np.uint8)
     for r in parts.collect():
