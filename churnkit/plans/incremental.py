@@ -1,9 +1,14 @@
 """Keeping stored tables current as landing batches arrive.
 
-``log_table_by_day`` appends the raw log and then the landing batch to a table
-partitioned by event day, each exactly once.  ``incremental_user_features_upsert``
-keeps per-user counters current by merging each batch's counts into the stored
-table, which touches only the users in the batch rather than recomputing the log.
+``log_table_by_day`` appends the raw log and then landed files to a table partitioned by
+event day, each exactly once.  ``incremental_user_features_upsert`` keeps per-user
+counters current by merging the counts of new files into the stored table, which touches
+only the users in them rather than recomputing the log.
+
+Both store with each version which landed files it holds, and in which batch.  A run
+compares that with the ledger of landed files, so it reads only what is new, all at once,
+however many batches came before.  Lines of a file that has grown or was replaced leave
+with the file's old batch.
 """
 
 from __future__ import annotations
@@ -14,9 +19,9 @@ from pyspark.sql import types as T
 
 from churnkit.functions import parse_user_id
 from churnkit.plans.common import raw_log
-from churnkit.plans.ingest import landed_batches
-from churnkit.sources.daytable import append_once, read_day_table
-from churnkit.sources.snapshots import merge_batch
+from churnkit.plans.ingest import FILES_SCHEMA, landed, landed_files, read_valid
+from churnkit.sources import snapshots
+from churnkit.sources.daytable import read_day_table, write_days
 from churnkit.operators.engagement import BROADCAST_USER_ROWS
 from churnkit.sources.storage import checkpoint_root, table_fingerprint, work_path
 from churnkit.sources.tables import table_path
@@ -29,15 +34,27 @@ def _log_path(spark: SparkSession, tables_dir: str, name: str) -> str:
     return work_path(spark, tables_dir, name, table_fingerprint(spark, table_path(tables_dir, "listen_events")))
 
 
+_SAME_FILE = ["file", "batch"]
+
+
 def log_table_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per event day of the stored day table: rows, and distinct non-empty user texts."""
     path = _log_path(spark, tables_dir, "log_by_day")
-    append_once(raw_log(spark, tables_dir), path, LOG_BATCH)
-    for batch, events in landed_batches(spark, tables_dir).items():
-        append_once(events, path, batch)
-    table = read_day_table(spark, path)
+    landing = landed(spark, tables_dir)
+    version = snapshots.latest(spark, f"{path}/files")
+    held = snapshots.read_part(spark, f"{path}/files", version, "files", FILES_SCHEMA)
+    # The log itself counts as one more file.
+    log = spark.createDataFrame([(LOG_BATCH, None, None, LOG_BATCH)], FILES_SCHEMA)
+    now = landed_files(spark, landing).union(log)
+    if not version:
+        write_days(raw_log(spark, tables_dir).withColumns({"file": F.lit(LOG_BATCH), "batch": F.lit(LOG_BATCH)}), path)
+    new = now.where(F.col("batch") != LOG_BATCH).join(held, _SAME_FILE, "left_anti")
+    if not new.isEmpty():
+        write_days(read_valid(spark, landing, new), path)
+    if not version or not new.isEmpty():
+        snapshots.commit(spark, f"{path}/files", version + 1, {"files": now})
     user = F.col("userId")
-    return table.groupBy("event_day").agg(
+    return read_day_table(spark, path, now).groupBy("event_day").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct(F.when(user != "", user)).alias("users"),
     )
@@ -108,15 +125,38 @@ def merge_user_activity(
     return joined.select(F.coalesce(F.col("a.userId"), F.col("b.userId")).alias("userId"), *_summed("a", "b"))
 
 
+def _replaced(users: DataFrame, events: DataFrame, current: DataFrame) -> DataFrame:
+    """The stored table with the given users counted anew from all events."""
+    own = user_activity(events.withColumn("user", parse_user_id("userId")).join(users.toDF("user"), "user", "left_semi"))
+    return current.join(users, "userId", "left_anti").unionByName(own)
+
+
 def incremental_user_features_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-user activity built from the log, then every new landing batch merged into it."""
+    """Per-user activity built from the log, then the lines of new landed files merged into it.
+
+    When a file that was merged before has changed, the users in its old or new lines are
+    counted anew, since a last time cannot be taken back; all others keep their row.
+    """
     root = _log_path(spark, tables_dir, "user_activity")
-    table = merge_batch(
-        spark, root, USER_ACTIVITY_SCHEMA, user_activity(raw_log(spark, tables_dir)), LOG_BATCH, merge_user_activity
-    )
-    for batch, events in landed_batches(spark, tables_dir).items():
-        table = merge_batch(spark, root, USER_ACTIVITY_SCHEMA, user_activity(events), batch, merge_user_activity)
-    return table
+    landing = landed(spark, tables_dir)
+    version = snapshots.latest(spark, root)
+    held = snapshots.read_part(spark, root, version, "files", FILES_SCHEMA)
+    now = landed_files(spark, landing)
+    new, old = now.join(held, _SAME_FILE, "left_anti"), held.join(now, _SAME_FILE, "left_anti")
+    if not version or not new.isEmpty():
+        log = raw_log(spark, tables_dir)
+        table = snapshots.read_part(spark, root, version, "users", USER_ACTIVITY_SCHEMA) if version else user_activity(log)
+        batch = read_valid(spark, landing, new)
+        if old.isEmpty():
+            merged = merge_user_activity(table, user_activity(batch))
+        else:
+            changed = read_valid(spark, landing, old).unionByName(batch)
+            users = changed.select(parse_user_id("userId").alias("userId")).where("userId is not null").distinct()
+            both = log.unionByName(read_valid(spark, landing).select(log.columns))
+            merged = _replaced(users, both, table)
+        version += 1
+        snapshots.commit(spark, root, version, {"users": merged.select(USER_ACTIVITY_SCHEMA.names), "files": now})
+    return snapshots.read_part(spark, root, version, "users", USER_ACTIVITY_SCHEMA)
 
 
 def _both_inputs_sql() -> str:

@@ -1,9 +1,8 @@
-"""An activity-log table partitioned by event day, appended to once per batch.
+"""An activity-log table partitioned by event day, to which batches are added.
 
-Each batch is written under its own ``batch`` sub-partition of every event day it
-touches, and then committed by a marker.  A committed batch is never written again;
-one that was stopped is overwritten by the next attempt, and readers do not see it
-before.  The table is partitioned (and pruned) by ``event_day``.
+Each batch lies in its own ``batch`` partition of every event day it touches, so a batch
+written again after a stop replaces what was left.  Which rows count is up to the reader:
+it names the files of each batch that hold, and the rows of other files are not read.
 """
 
 from __future__ import annotations
@@ -13,17 +12,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnkit.functions import epoch_day
-from churnkit.sources.storage import list_children, path_exists
 from churnkit.sources.tables import LOG_SCHEMA
 
 DAY_TABLE_SCHEMA = T.StructType(
-    list(LOG_SCHEMA.fields)
+    [T.StructField("file", T.StringType())]
+    + list(LOG_SCHEMA.fields)
     + [T.StructField("event_day", T.DateType()), T.StructField("batch", T.StringType())]
 )
 
 
-def append_once(events: DataFrame, path: str, batch_id: str, ts_col: str = "ts", cluster: bool = True) -> None:
-    """Append a batch of log rows to the day table at ``path``, idempotently.
+def write_days(events: DataFrame, path: str, cluster: bool = True) -> None:
+    """Write log rows with their ``file`` and ``batch`` to the day table at ``path``.
 
     With ``cluster`` the rows are first range-partitioned by (event_day, ts): each
     write task then holds a contiguous stretch of time and writes files for one or
@@ -31,23 +30,18 @@ def append_once(events: DataFrame, path: str, batch_id: str, ts_col: str = "ts",
     Range boundaries come from a sample, so the tasks stay balanced even when one
     day or one user holds a large share of the rows.
     """
-    marker = f"{path}/commits/{batch_id}"
-    if path_exists(events.sparkSession, f"{marker}/_SUCCESS"):
-        return
-    cols = [f.name for f in LOG_SCHEMA.fields]
-    keyed = events.select(*cols).withColumns({"event_day": epoch_day(ts_col), "batch": F.lit(batch_id)})
+    keyed = events.withColumn("event_day", epoch_day("ts")).select(*[f.name for f in DAY_TABLE_SCHEMA.fields])
     if cluster:
-        keyed = keyed.repartitionByRange("event_day", ts_col)
+        keyed = keyed.repartitionByRange("event_day", "ts")
     (
         keyed.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("event_day", "batch")
         .parquet(f"{path}/rows")
     )
-    events.sparkSession.range(1).coalesce(1).write.mode("overwrite").parquet(marker)
 
 
-def read_day_table(spark: SparkSession, path: str) -> DataFrame:
-    """The stored day table, with its ``event_day`` and ``batch`` partition columns."""
-    done = [b for b in list_children(spark, f"{path}/commits") if path_exists(spark, f"{path}/commits/{b}/_SUCCESS")]
-    return spark.read.schema(DAY_TABLE_SCHEMA).parquet(f"{path}/rows").where(F.col("batch").isin(done))
+def read_day_table(spark: SparkSession, path: str, files: DataFrame) -> DataFrame:
+    """The rows of the day table that belong to the given ``(file, batch)`` pairs."""
+    rows = spark.read.schema(DAY_TABLE_SCHEMA).parquet(f"{path}/rows")
+    return rows.join(files.select("file", "batch"), ["file", "batch"], "left_semi")

@@ -1,62 +1,41 @@
-"""A per-key table kept current by merging batches into versioned snapshots.
+"""Tables that change as a whole: each change writes a new version next to the old ones.
 
-Each merge writes a complete new version next to the old ones, data first and the
-list of merged batches last; a version counts only once that list is committed.  A
-reader therefore always sees a whole version, a stop during a merge leaves the
-previous version current, and a batch already listed is not merged again.
+A version consists of named parts, and a marker written after all of them.  Only marked
+versions count, so a reader always sees a whole version and a stop while writing leaves the
+previous one current.  Finding the newest version costs one listing however many there are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from churnkit.sources.storage import list_children, path_exists
 
-_BATCHES_SCHEMA = T.StructType([T.StructField("batch_id", T.StringType())])
-
-
-def _committed_versions(spark: SparkSession, root: str) -> list[int]:
-    versions = []
-    for name in list_children(spark, root):
-        if name.startswith("v=") and path_exists(spark, f"{root}/{name}/batches/_SUCCESS"):
-            versions.append(int(name[2:]))
-    return sorted(versions)
-
-
-def current(spark: SparkSession, root: str, schema: T.StructType) -> tuple[DataFrame | None, list[str], int]:
-    """The current table, the batches merged into it and its version (0 when empty)."""
-    versions = _committed_versions(spark, root)
-    if not versions:
-        return None, [], 0
-    v = versions[-1]
-    table = spark.read.schema(schema).parquet(f"{root}/v={v:08d}/data")
-    batches = [r["batch_id"] for r in spark.read.schema(_BATCHES_SCHEMA).parquet(f"{root}/v={v:08d}/batches").collect()]
-    return table, batches, v
-
-
-def merge_batch(
-    spark: SparkSession,
-    root: str,
-    schema: T.StructType,
-    batch: DataFrame,
-    batch_id: str,
-    merge: Callable[[DataFrame | None, DataFrame], DataFrame],
-) -> DataFrame:
-    """Merge ``batch`` into the table at ``root`` unless it was merged before.
-
-    ``merge(current_or_None, batch)`` returns the complete new table.  Returns the
-    table as it is after the call.
-    """
-    table, batches, v = current(spark, root, schema)
-    if batch_id in batches:
-        return table
-    merged = merge(table, batch)
-    target = f"{root}/v={v + 1:08d}"
-    merged.select(*[f.name for f in schema.fields]).write.mode("overwrite").parquet(f"{target}/data")
-    spark.createDataFrame([(b,) for b in batches + [batch_id]], _BATCHES_SCHEMA).coalesce(1).write.mode(
-        "overwrite"
-    ).parquet(f"{target}/batches")
-    return spark.read.schema(schema).parquet(f"{target}/data")
+_MARKER = "complete"
+
+
+def _folder(root: str, version: int) -> str:
+    return f"{root}/v={version:08d}"
+
+
+def latest(spark: SparkSession, root: str) -> int:
+    """The number of the newest complete version, 0 when there is none."""
+    for name in reversed(list_children(spark, root)):
+        if name.startswith("v=") and path_exists(spark, f"{root}/{name}/{_MARKER}/_SUCCESS"):
+            return int(name[2:])
+    return 0
+
+
+def read_part(spark: SparkSession, root: str, version: int, name: str, schema: T.StructType | str) -> DataFrame:
+    """One part of a version; empty for version 0."""
+    if not version:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{_folder(root, version)}/{name}")
+
+
+def commit(spark: SparkSession, root: str, version: int, parts: dict[str, DataFrame]) -> None:
+    """Write a new version; it becomes current when all its parts are stored."""
+    for name, table in parts.items():
+        table.write.mode("overwrite").parquet(f"{_folder(root, version)}/{name}")
+    spark.range(1).coalesce(1).write.mode("overwrite").parquet(f"{_folder(root, version)}/{_MARKER}")

@@ -10,6 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from churnkit.plans import incremental, ingest
+from churnkit.sources import snapshots
 from churnkit.sources.tables import LOG_SCHEMA, read_table
 from churnkit.streaming import jobs
 from churnkit.streaming.landing import read_appended, read_last_batch, read_latest, run_to_end
@@ -127,17 +128,22 @@ def test_merge_paths_agree(spark):
     assert small == [(1, 7, 5, 1, 1, 0, 0, 0, 0, 0, 200), (2, 3, 3, 0, 0, 0, 0, 0, 0, 1, 50), (3, 1, 1, 0, 0, 0, 0, 0, 0, 0, 300)]
 
 
-def _landing(spark, folder: str, rows: list[tuple[str, int, str]]) -> None:
+def _landing(spark, folder: str, rows: list[tuple[str, int, str]], mode: str = "append") -> None:
     """Add made-up landed lines to a tables folder."""
     lines = spark.createDataFrame(rows, "file string, line_no bigint, line string").coalesce(1)
-    lines.write.mode("append").parquet(os.path.join(folder, "event_lines.parquet"))
+    lines.write.mode(mode).parquet(os.path.join(folder, "event_lines.parquet"))
+
+
+def _log_of(spark, folder: str, lines: list[str]) -> None:
+    """A tables folder whose log holds the given made-up events."""
+    text = spark.createDataFrame([(line,) for line in lines], "line string")
+    text.select(F.from_json("line", LOG_SCHEMA).alias("e")).select("e.*").write.parquet(os.path.join(folder, "listen_events.parquet"))
 
 
 def test_later_batches_are_added_once(spark):
     folder = tempfile.mkdtemp(prefix="run-batches-")
     log = '{"ts":1790812800000,"userId":"1","page":"NextSong"}'
-    events = spark.createDataFrame([(log,)], "line string").select(F.from_json("line", LOG_SCHEMA).alias("e")).select("e.*")
-    events.write.parquet(os.path.join(folder, "listen_events.parquet"))
+    _log_of(spark, folder, [log])
     first = "landing/events/2026-11-28/batch-1.json"
     _landing(spark, folder, [(first, 1, log), (first, 2, '{"ts":1} junk'), (first, 3, '{"ts":1}{"ts":2}'), (first, 4, '{"ts":1}]')])
     assert ingest.ingest_event_lines(spark, folder).count() == 1
@@ -153,6 +159,53 @@ def test_later_batches_are_added_once(spark):
         assert ingest.ingest_event_lines(spark, folder).count() == 2
 
 
+def test_lines_of_changed_files_count_once(spark):
+    folder = tempfile.mkdtemp(prefix="run-changed-")
+    line = '{"ts":%d,"userId":"%d","page":"NextSong"}'
+    _log_of(spark, folder, [line % (1790812800000, 1)])
+    lines = [("2026-11-28/a.json", 1, line % (1790812800001, 1)), ("2026-11-28/b.json", 1, line % (1790812800009, 2)), ("2026-11-28/b.json", 2, "{")]
+
+    def check(events: dict[int, int], last: dict[int, int]) -> None:
+        assert sorted(r["line_no"] for r in ingest.ingest_event_lines(spark, folder).collect()) == sorted(n for _, n, t in lines if t != "{")
+        assert [r[1] for r in _rows(incremental.log_table_by_day(spark, folder))] == [sum(events.values())]
+        users = incremental.incremental_user_features_upsert(spark, folder).collect()
+        assert {r["userId"]: r["events"] for r in users} == events
+        assert {r["userId"]: r["last_ts"] % 100 for r in users} == last
+
+    _landing(spark, folder, lines)
+    check({1: 2, 2: 1}, {1: 1, 2: 9})
+    # One file grows by a line, delivered twice.
+    more = [("2026-11-28/a.json", 2, line % (1790812800002, 3))] * 2
+    lines += more
+    _landing(spark, folder, more)
+    for _ in range(2):
+        check({1: 2, 2: 1, 3: 2}, {1: 1, 2: 9, 3: 2})
+    # The other one is replaced: its user's last event moves back, its bad line is gone.
+    lines = [r for r in lines if r[0].endswith("a.json")] + [("2026-11-28/b.json", 1, line % (1790812800003, 2))]
+    _landing(spark, folder, lines, "overwrite")
+    check({1: 2, 2: 1, 3: 2}, {1: 1, 2: 3, 3: 2})
+    assert ingest.read_quarantine(spark, ingest.landing_path(spark, folder)).count() == 0
+
+
+def test_old_batches_cost_no_storage_calls(spark, monkeypatch):
+    folder = tempfile.mkdtemp(prefix="run-calls-")
+    line = '{"ts":1790812800000,"userId":"1","page":"NextSong"}'
+    _log_of(spark, folder, [line])
+    calls: list[str] = []
+    for name in ("list_children", "path_exists"):
+        real = getattr(snapshots, name)
+        monkeypatch.setattr(snapshots, name, lambda s, path, real=real: calls.append(path) or real(s, path))
+    counts = []
+    for n in range(3):
+        _landing(spark, folder, [(f"2026-11-28/{n}.json", 1, line)])
+        for _ in range(2):
+            calls.clear()
+            assert incremental.incremental_user_features_upsert(spark, folder).first()["events"] == n + 2
+            assert incremental.log_table_by_day(spark, folder).first()["rows"] == n + 2
+        counts.append(len(calls))
+    assert len(set(counts)) == 1
+
+
 def test_late_and_far_dated_plays_count(spark):
     day = 86_400_000
     start = 1_790_812_800_000
