@@ -3,6 +3,8 @@
     python -m churnkit list
     python -m churnkit run JOB TABLES_DIR OUTPUT [--format parquet|json|csv]
 
+TABLES_DIR may also be a folder of JSON files: it then is the activity log.
+
 The session comes from the usual Spark configuration (spark-submit, spark-defaults);
 jobs that store tables or models write them under ``spark.checkpoint.dir``.
 """

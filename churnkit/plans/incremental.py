@@ -23,15 +23,15 @@ from churnkit.plans.ingest import FILES_SCHEMA, landed, landed_files, read_valid
 from churnkit.sources import snapshots
 from churnkit.sources.daytable import read_day_table, write_days
 from churnkit.operators.engagement import BROADCAST_USER_ROWS
-from churnkit.sources.storage import checkpoint_root, table_fingerprint, work_path
-from churnkit.sources.tables import table_path
+from churnkit.sources.storage import checkpoint_root, work_path
+from churnkit.sources.tables import log_fingerprint
 
 LOG_BATCH = "listen_events"
 
 
 def _log_path(spark: SparkSession, tables_dir: str, name: str) -> str:
     """A folder for a table that starts from the log: another log starts another table."""
-    return work_path(spark, tables_dir, name, table_fingerprint(spark, table_path(tables_dir, "listen_events")))
+    return work_path(spark, tables_dir, name, log_fingerprint(spark, tables_dir))
 
 
 _SAME_FILE = ["file", "batch"]

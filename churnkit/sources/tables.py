@@ -7,6 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from churnkit.sources import snapshots
+from churnkit.sources.storage import list_children, path_exists, table_fingerprint, work_path
+
+LOG_TABLE = "listen_events"
+
 # The activity log: one row per user action, columns in the order of the source log.
 LOG_SCHEMA = T.StructType(
     [
@@ -71,15 +76,55 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
+def log_path(spark: SparkSession, tables_dir: str) -> str:
+    """Where the activity log of a folder is.
+
+    That is ``listen_events.parquet``, else JSON lines in ``listen_events.json`` (a file or
+    a folder), else the folder itself when it holds JSON files.
+    """
+    parquet = table_path(tables_dir, LOG_TABLE)
+    if path_exists(spark, parquet):
+        return parquet
+    if path_exists(spark, json := os.path.join(tables_dir, f"{LOG_TABLE}.json")):
+        return json
+    names = list_children(spark, tables_dir)
+    return tables_dir if any(n.endswith((".json", ".json.gz")) for n in names) else parquet
+
+
+def log_fingerprint(spark: SparkSession, tables_dir: str) -> str:
+    """A short key that changes when the activity log of a folder does."""
+    return table_fingerprint(spark, log_path(spark, tables_dir))
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one of the project's Parquet tables from ``tables_dir``.
+    """Read one of the project's tables from ``tables_dir``.
 
     Parquet carries its own schema, so there is no inference pass; columns a query
-    does not use are pruned from the scan by Catalyst.
+    does not use are pruned from the scan by Catalyst.  An activity log of JSON files is
+    imported when it is first read, and again when its files have changed.
     """
+    if name == LOG_TABLE and (path := log_path(spark, tables_dir)) != table_path(tables_dir, name):
+        root = work_path(spark, tables_dir, "imported_log", table_fingerprint(spark, path))
+        return read_imported(spark, root) if snapshots.latest(spark, root) else import_log(spark, path, root)
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def import_log(spark: SparkSession, path: str, root: str) -> DataFrame:
+    """Store the activity log in the JSON files at ``path`` as the table at ``root``.
+
+    The files are read once with the declared schema; each line gives one row, and a field
+    that no line has is a column of nulls.  The table is replaced as a whole: readers see the
+    former one until the new one is complete.
+    """
+    snapshots.commit(spark, root, snapshots.latest(spark, root) + 1, {"events": read_events(spark, path)})
+    return read_imported(spark, root)
+
+
+def read_imported(spark: SparkSession, root: str) -> DataFrame:
+    """The imported log that is stored at ``root``."""
+    return snapshots.read_part(spark, root, snapshots.latest(spark, root), "events", LOG_SCHEMA)
+
+
 def read_events(spark: SparkSession, path: str, schema: T.StructType | None = LOG_SCHEMA) -> DataFrame:
     """Scan an activity log of JSON lines.
 

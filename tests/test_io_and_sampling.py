@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from churnkit.operators.evaluation import top_risk
 from churnkit.operators.sampling import sample_rows, union_all
-from churnkit.sources.tables import LOG_SCHEMA, read_events, read_table, write_features
+from churnkit.__main__ import main
+from churnkit.plans import engagement, exploration
+from churnkit.sources.tables import LOG_SCHEMA, import_log, read_events, read_table, write_features
 
 
 def test_json_round_trip(spark, small_dir):
@@ -24,6 +26,34 @@ def test_json_round_trip(spark, small_dir):
     assert inferred.count() == log.count()
 
 
+def test_imported_log_equals_its_lines(spark):
+    # Made-up events: repeated lines, accents, spaces, an empty text, large and fractional numbers.
+    lines = ['{"ts":1790812800123,"userId":" é ","song":"","length":0.1}'] * 2 + ['{"userId":"\\u00e9","registration":9007199254740993}', '{"artist":null}']
+    source, root = tempfile.mkdtemp(prefix="run-json-"), os.path.join(tempfile.mkdtemp(prefix="run-import-"), "log")
+    for n in range(2):
+        with open(os.path.join(source, f"{n}.json"), "w", encoding="utf-8") as f:
+            f.write("\n".join(lines[2 * n : 2 * n + 2]) + "\n")
+    for _ in range(2):
+        log = import_log(spark, source, root)
+        assert log.schema == LOG_SCHEMA
+        rows = sorted((r["ts"], r["userId"], r["song"], r["length"], r["registration"]) for r in log.where("ts is not null").collect())
+        assert rows == [(1790812800123, " é ", "", 0.1, None)] * 2
+        assert sorted((str(r["userId"]), r["registration"]) for r in log.where("ts is null").collect()) == [("None", None), ("é", 9007199254740993)]
+
+
+def test_jobs_take_a_json_log(spark, small_dir):
+    log = read_table(spark, small_dir, "listen_events")
+    folder = tempfile.mkdtemp(prefix="run-json-")
+    write_features(log.repartition(3), os.path.join(folder, "listen_events.json"))
+    for job in (exploration.events_by_page, engagement.user_engagement_features):
+        want = sorted(map(str, job(spark, small_dir).collect()))
+        assert sorted(map(str, job(spark, folder).collect())) == want
+    # The command line, on the folder of JSON files itself.
+    out = os.path.join(folder, "out")
+    assert main(["run", "events_by_page", os.path.join(folder, "listen_events.json"), out]) == 0
+    assert sorted(map(str, spark.read.parquet(out).collect())) == sorted(map(str, exploration.events_by_page(spark, small_dir).collect()))
+
+
 def test_keyed_sample_keeps_whole_keys(spark, sf_dir):
     log = read_table(spark, sf_dir, "listen_events").where(F.col("userId").isNotNull())
     once = sample_rows(log, 0.5, 1234, key="userId")
