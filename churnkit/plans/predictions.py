@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnkit.operators.cleaning import filter_events
+from churnkit.operators.engagement import MEASURES
 from churnkit.operators.evaluation import classification_metrics, confusion, ranking_quality, top_k_per_group
+from churnkit.plans.users import USER_CHURN_FEATURES_SQL as _USERS_SQL, user_churn_features
 from churnkit.sources.tables import read_table
 
 RUN_KEYS = ("run_id", "model")
@@ -107,3 +112,40 @@ def churn_ranking_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How well each stored run and model ranks churners, and the threshold that finds them best."""
     labelled = _scores(spark, tables_dir).where("label is not null")
     return ranking_quality(labelled.withColumn("score", F.col("probability")[1]), RUN_KEYS)
+
+
+# Outcomes of a score as conditions over its columns; a null label meets none.
+OUTCOMES = {
+    "tn": "prediction = 0 AND label = 0",
+    "tp": "prediction = 1 AND label = 1",
+    "fn": "prediction = 0 AND label = 1",
+    "fp": "prediction = 1 AND label = 0",
+}
+
+
+def outcome_profile(scores: DataFrame, measures: DataFrame, outcomes: Mapping[str, str] = OUTCOMES) -> DataFrame:
+    """How the users of each outcome behave: their number and mean measures per run and model.
+
+    ``outcomes`` names SQL conditions over the columns of ``scores``; a row may meet several.
+    A user counts once per outcome however often the score is stored.  Users without measures
+    count as users but enter no mean, which is null when no user has measures.
+    """
+    conditions = list(outcomes.values())
+    met = F.filter(F.array(*[F.when(F.expr(c), F.lit(n)) for n, c in outcomes.items()]), lambda n: n.isNotNull())
+    # The joined condition reaches the scan of the scores.
+    some = filter_events(scores, " OR ".join(f"({c})" for c in conditions))
+    users = some.select(*RUN_KEYS, F.explode(met).alias("outcome"), "userId").distinct()
+    joined = users.join(measures.select("userId", *MEASURES), "userId", "left")
+    return joined.groupBy(*RUN_KEYS, "outcome").agg(F.count("*").alias("users"), *[F.avg(m).alias(m) for m in MEASURES])
+
+
+def churn_outcome_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean engagement of users whom each stored model judged rightly and wrongly."""
+    return outcome_profile(_scores(spark, tables_dir), user_churn_features(spark, tables_dir))
+
+
+CHURN_OUTCOME_PROFILE_SQL = f"""
+WITH f AS ({_USERS_SQL}),
+u AS ({" UNION ".join(f"SELECT run_id, model, '{n}' AS outcome, userId FROM churn_predictions WHERE {c}" for n, c in OUTCOMES.items())})
+SELECT run_id, model, outcome, count(*) AS users, {", ".join(f"avg({m}) AS {m}" for m in MEASURES)}
+FROM u LEFT JOIN f USING (userId) GROUP BY run_id, model, outcome"""
