@@ -125,9 +125,10 @@ def _steps(group: pd.DataFrame) -> pd.DataFrame:
 def _facts(docs: DataFrame, key: str, seed: int) -> dict[str, F.Column]:
     """What decides on a row: its sources, its number of words and their size class, a seeded step."""
     several = docs.schema["source"].dataType.typeName() == "array"
+    unnamed = F.array(F.lit(None).cast("string"))
     words = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
     return {
-        "mix_sources": F.array_sort(F.array_distinct("source")) if several else F.array("source"),
+        "mix_sources": F.when(F.size("source") > 0, F.array_sort(F.array_distinct("source"))).otherwise(unnamed) if several else F.array("source"),
         "mix_size": words,
         "mix_step": F.pmod(F.xxhash64(F.col(key), F.lit(seed)), F.lit(_STEPS)).cast("int"),
     }
@@ -145,7 +146,7 @@ def plan_mix(
     rows = docs.select(*[c.alias(n) for n, c in _facts(docs, key, seed).items()]).withColumn("size_class", F.length(F.bin("mix_size")))
     counts = rows.groupBy("mix_sources", "size_class", F.col("mix_step").alias("step")).agg(F.sum("mix_size").alias("words"))
     counts = stored(counts, "mix")
-    sizes = {tuple(r[0] or (None,)): r[1] for r in counts.groupBy("mix_sources").agg(F.sum("words")).collect()}
+    sizes = {tuple(r[0]): r[1] for r in counts.groupBy("mix_sources").agg(F.sum("words")).collect()}
     by_source: dict[str | None, int] = {}
     for pattern, n in sizes.items():
         for s in pattern:
@@ -163,22 +164,22 @@ def plan_mix(
 
 
 def with_copies(docs: DataFrame, plan: DataFrame, seed: int = 1, key: str = "doc_id") -> DataFrame:
-    """``docs`` with its columns and ``mix_sources``, ``mix_size`` (words) and ``mix_copies``.
+    """Every row of ``docs`` as the struct ``row``, with ``mix_sources``, ``mix_size`` (words) and ``mix_copies``.
 
-    A null text has no words.  No row is taken more than three times, and equal rows share one fate.
+    A null text has no words; a null or empty list of sources counts as the unnamed source.  No row
+    is taken more than three times, and equal rows share one fate.
     """
-    rows = docs.select("*", *[c.alias(n) for n, c in _facts(docs, key, seed).items()])
+    rows = docs.select(F.struct("*").alias("row"), *[c.alias(n) for n, c in _facts(docs, key, seed).items()])
     same = rows["mix_sources"].eqNullSafe(plan["mix_sources"]) & (F.length(F.bin(rows["mix_size"])) == plan["size_class"])
-    rows = rows.join(F.broadcast(plan), same).drop(plan["mix_sources"])
     copies = F.col("whole") + (F.col("mix_step") < F.col("below")).cast("int")
-    return rows.withColumn("mix_copies", copies).drop("mix_step", "whole", "below", plan["size_class"])
+    return rows.join(F.broadcast(plan), same).select("row", rows["mix_sources"], "mix_size", copies.alias("mix_copies"))
 
 
 def mixed(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, seed: int = 1, key: str = "doc_id") -> DataFrame:
     """The rows of ``docs``, each as often as the mix takes it."""
     plan, _, _ = plan_mix(docs, weights, seed, key)
-    repeated = with_copies(docs, plan, seed, key).withColumn("mix_copy", F.explode(F.array_repeat(F.lit(1), F.col("mix_copies"))))
-    return repeated.drop("mix_sources", "mix_size", "mix_copies", "mix_copy")
+    repeated = with_copies(docs, plan, seed, key).select("row", F.explode(F.array_repeat(F.lit(1), F.col("mix_copies"))))
+    return repeated.select("row.*")
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -186,6 +187,6 @@ def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_corpus(spark, tables_dir).select("doc_id", "text", "source")
     plan, targets, sizes = plan_mix(docs)
     facts = spark.createDataFrame([(s, sizes[s], targets[s]) for s in sizes], "name string, source_size long, target double")
-    return with_copies(docs, plan).join(F.broadcast(facts), F.col("source").eqNullSafe(F.col("name"))).select(
-        "doc_id", F.col("mix_size").alias("size"), "source_size", "target", (F.col("mix_size") * F.col("mix_copies")).alias("taken")
+    return with_copies(docs, plan).join(F.broadcast(facts), F.col("row.source").eqNullSafe(F.col("name"))).select(
+        "row.doc_id", F.col("mix_size").alias("size"), "source_size", "target", (F.col("mix_size") * F.col("mix_copies")).alias("taken")
     )

@@ -22,6 +22,7 @@ from churnkit.llm.textbytes import WHITE, Texts, mixed, runs, sequence_hashes, s
 
 BUCKETS = 1 << 15
 LEAST_SCORE = -0.25
+_UNIT = 1 << 24
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
 _SYMBOL = np.zeros(256, bool)
@@ -74,9 +75,13 @@ def text_counts(texts: Texts) -> dict[str, np.ndarray]:
 
 
 def _triples(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """Bucket of each three bytes in a row, and the number of the first one of each text."""
+    """Bucket of each three bytes in a row, and whether they lie in one text."""
     buckets = (sequence_hashes(texts.data.astype(np.uint64), 3) & np.uint64(BUCKETS - 1)).astype(np.int32)
-    return buckets, np.minimum(texts.offsets, len(buckets))
+    inside = np.ones(len(buckets), bool)
+    for k in (1, 2):
+        last = texts.offsets[1:] - k
+        inside[last[(last >= 0) & (last < len(buckets))]] = False
+    return buckets, inside
 
 
 def corpus_counts(docs: DataFrame) -> np.ndarray:
@@ -90,7 +95,8 @@ def corpus_counts(docs: DataFrame) -> np.ndarray:
         total = np.zeros(BUCKETS, np.int64)
         for batch in batches:
             for _, texts in slices(batch.column(0)):
-                total += np.bincount(_triples(texts)[0], minlength=BUCKETS)
+                buckets, inside = _triples(texts)
+                total += np.bincount(buckets[inside], minlength=BUCKETS)
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen.astype(np.int32)), pa.array(total[seen])], ["bucket", "n"])
 
@@ -112,21 +118,20 @@ def judged(docs: DataFrame, ratios: np.ndarray, key: str = "doc_id", least: floa
     """Counts, score and verdict of every row's whole text.
 
     ``base_failed``: fewer than 50 words, or more than half of them in repeated windows (so null
-    and empty texts fail).  ``kept``: the base passes and the score reaches ``least``.
+    and empty texts fail).  ``kept``: the base passes and the score reaches ``least``.  Every row
+    gives one row, and repeated rows give the same.
     """
     rows = docs.select(F.col(key).alias("key"), "text")
-    shared = docs.sparkSession.sparkContext.broadcast(ratios)
+    # Whole numbers, so that a sum does not depend on what stands before it.
+    shared = docs.sparkSession.sparkContext.broadcast(np.round(ratios.astype(np.float64) * _UNIT).astype(np.int64))
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, texts in slices(batch.column("text")):
                 counts = text_counts(texts)
-                buckets, edges = _triples(texts)
-                sums = np.concatenate(([0], np.cumsum(shared.value[buckets], dtype=np.float64)))
-                ends = np.maximum(np.minimum(edges[1:], texts.offsets[1:] - 2), edges[:-1])
-                score = (sums[ends] - sums[edges[:-1]]) / np.maximum(ends - edges[:-1], 1)
-                # Rounded, so that the place of a text within a batch cannot turn the verdict.
-                score = np.round(score, 6) + 0.0
+                buckets, inside = _triples(texts)
+                edges = np.minimum(texts.offsets, len(buckets))
+                score = _summed(np.where(inside, shared.value[buckets], 0), edges) / np.maximum(_summed(inside, edges), 1) / _UNIT
                 n_words = counts["n_words"]
                 failed = (n_words < LEAST_WORDS) | (100 * counts["n_repeat_words"] > MOST_REPEATED_PERCENT * n_words)
                 yield pa.RecordBatch.from_arrays(

@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -136,14 +137,16 @@ class TokenReader:
         return np.frombuffer(self._unpack.decompress(frames[offsets[i] : offsets[i + 1]]), self._kind).astype("<u4")
 
 
-def read_tokens(spark: SparkSession, path: str, with_ids: bool = True) -> DataFrame:
+def read_tokens(spark: SparkSession, path: str, with_ids: bool = True, only: int | None = None) -> DataFrame:
     """All documents of a token table: ``(key, start, n_tokens, ids_crc32)`` and, if wanted, ``ids``.
 
     ``start`` counts the ids of all documents before; ``ids_crc32`` is taken of the ids as
-    little-endian unsigned 32-bit integers.
+    little-endian unsigned 32-bit integers.  With ``only``, documents of that key alone are unpacked.
+    Blocks that were written with another dictionary than the stored one are an error.
     """
     stored = spark.read.parquet(os.path.join(path, "dictionary")).first()
     content, width = bytes(stored["content"]), stored["width"]
+    digest = hashlib.sha256(content).hexdigest()
     blocks = spark.read.parquet(os.path.join(path, "blocks"))
     # One total for each part, of which there are as many as tasks wrote the table.
     totals = blocks.groupBy("part").agg(F.max(F.col("before") + F.aggregate("lengths", F.lit(0).cast("long"), lambda a, x: a + x)).alias("n"))
@@ -155,18 +158,23 @@ def read_tokens(spark: SparkSession, path: str, with_ids: bool = True) -> DataFr
         reader = TokenReader(content, width)
         for batch in batches:
             for k in range(batch.num_rows):
+                if batch.column("dictionary")[k].as_py() != digest:
+                    raise ValueError("a block was written with another dictionary")
                 keys, lengths, offsets, frames = (batch.column(c)[k] for c in ("keys", "lengths", "offsets", "frames"))
                 n, edges = lengths.values.to_numpy(), offsets.values.to_numpy()
                 start = first[batch.column("part")[k].as_py()] + batch.column("before")[k].as_py() + np.cumsum(n) - n
-                ids = [reader.ids(memoryview(frames.as_buffer()), edges, i) for i in range(len(n))]
-                out = [keys.values, pa.array(start), pa.array(np.array([len(x) for x in ids], np.int64))]
+                chosen = np.arange(len(n)) if only is None else np.flatnonzero(pc.equal(keys.values, only).fill_null(False))
+                ids = [reader.ids(memoryview(frames.as_buffer()), edges, i) for i in chosen]
+                out = [keys.values.take(pa.array(chosen)), pa.array(start[chosen]), pa.array(np.array([len(x) for x in ids], np.int64))]
                 out.append(pa.array([zlib.crc32(x) for x in ids], pa.int64()))
                 if with_ids:
                     out.append(pa.array([x.astype(np.int64) for x in ids], pa.list_(pa.int64())))
                 yield pa.RecordBatch.from_arrays(out, ["key", "start", "n_tokens", "ids_crc32", "ids"][: len(out)])
 
     schema = "key long, start long, n_tokens long, ids_crc32 long" + (", ids array<long>" if with_ids else "")
-    return blocks.select("part", "before", "keys", "lengths", "offsets", "frames").mapInArrow(unpack, schema)
+    if only is not None:
+        blocks = blocks.where(F.array_contains("keys", F.lit(only).cast("long")))
+    return blocks.select("part", "before", "dictionary", "keys", "lengths", "offsets", "frames").mapInArrow(unpack, schema)
 
 
 def document_tokens(spark: SparkSession, tables_dir: str, tokenizer: str | None = None, end_id: int = 2) -> DataFrame:

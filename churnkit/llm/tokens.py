@@ -35,7 +35,8 @@ _CUT[1:, _SPACE] = True
 _CUT[_LETTER, [_APOSTROPHE, _SIGN]] = True
 _CUT[_SIGN, _LETTER] = True
 # White space outside ASCII, and separators that some engines count as white space: next to
-# ASCII white space, these may join it in one token, so texts that hold them are encoded uncut.
+# ASCII white space, these may join it in one token, so texts that hold them are encoded uncut, as
+# are texts with the name of a token that the tokenizer looks for first.
 _OTHER_WHITE = "[\x1c-\x1f\u0085   -     　]"
 
 
@@ -56,24 +57,30 @@ def gathered(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.nd
     return flat[np.arange(int(lengths.sum())) + np.repeat(starts - before, lengths)]
 
 
-_encoders: dict[str, Encoder] = {}
+_encoders: dict[tuple[str, bool], Encoder] = {}
 
 
-def encoder(definition: str) -> Encoder:
+def encoder(definition: str, names_are_text: bool = False) -> Encoder:
     """The worker's encoder for a tokenizer; it stays, with the words it knows, for later tasks."""
-    if definition not in _encoders:
+    kind = (definition, names_are_text)
+    if kind not in _encoders:
         _encoders.clear()
-        _encoders[definition] = Encoder(definition)
-    return _encoders[definition]
+        _encoders[kind] = Encoder(*kind)
+    return _encoders[kind]
 
 
 class Encoder:
-    """Encodes texts to ids without special tokens; their names in a text are ordinary text."""
+    """Encodes texts to ids without adding special tokens.
 
-    def __init__(self, definition: str):
+    The name of a special token in a text becomes that token, or with ``names_are_text`` ordinary text.
+    """
+
+    def __init__(self, definition: str, names_are_text: bool = False):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one task per core
         self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
+        self._tokenizer.encode_special_tokens = names_are_text
+        names = [re.escape(t.content) for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._uncut = "|".join([_OTHER_WHITE, *names])
         self.size = self._tokenizer.get_vocab_size()
         self._known: dict[str, bytes] = {}
         # A text that always becomes one id of its own between two words, if there is one.
@@ -117,7 +124,7 @@ class Encoder:
         begin[texts.offsets] = True
         data = pa.py_buffer(texts.data)
         whole = pa.LargeStringArray.from_buffers(n, pa.py_buffer(texts.offsets), data)
-        for i in np.flatnonzero(pc.match_substring_regex(whole, _OTHER_WHITE).to_numpy(zero_copy_only=False)):
+        for i in np.flatnonzero(pc.match_substring_regex(whole, self._uncut).to_numpy(zero_copy_only=False)):
             begin[texts.offsets[i] + 1 : texts.offsets[i + 1]] = False
         begin[size] = True
         edges = np.flatnonzero(begin)

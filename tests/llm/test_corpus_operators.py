@@ -15,8 +15,8 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from churnkit.llm import language, mixing, nearcopies, neighbours, packing, passages, personal, quality, rules, tokenfiles
 from churnkit.llm.storage import new_folder
-from churnkit.llm.textbytes import texts_of
-from churnkit.llm.tokens import default_tokenizer
+from churnkit.llm.textbytes import Texts, texts_of
+from churnkit.llm.tokens import default_tokenizer, encoder, tokenizer_json
 
 SCHEMA = "doc_id bigint, text string, source string, score double, kept boolean"
 
@@ -60,6 +60,7 @@ def test_passages_equal_a_search_of_all_strings(docs, plain, most):
             if first.setdefault(data[p : p + 50], i) < i:
                 gone[p : p + 50] = True
         assert got[i]["n_removed"] == gone.sum() and got[i]["n_bytes"] == len(data)
+        assert got[i]["n_spans"] == np.count_nonzero(gone & ~np.concatenate(([False], gone[:-1])))
         assert bytes(got[i]["kept"]) == np.frombuffer(data, np.uint8)[~gone].tobytes()
 
 
@@ -190,7 +191,7 @@ def test_mix_meets_its_targets(spark, docs):
     # Documents of both sources serve the one that lacks text before anything is repeated.
     assert mixing.routed({("a",): 10, ("a", "b"): 20, ("b",): 30}, {"a": 30, "b": 30}) == {("a",): 10, ("a", "b"): 20, ("b",): 30}
     plan, targets, sizes = mixing.plan_mix(docs)
-    taken = mixing.with_copies(docs, plan).groupBy("source").agg(F.sum(F.col("mix_size") * F.col("mix_copies")).alias("n"), F.max("mix_copies").alias("most"))
+    taken = mixing.with_copies(docs, plan).groupBy("row.source").agg(F.sum(F.col("mix_size") * F.col("mix_copies")).alias("n"), F.max("mix_copies").alias("most"))
     for r in taken.collect():
         assert r["most"] <= 3 and r["n"] <= 3 * sizes[r["source"]]
     assert mixing.mixed(docs).columns == docs.columns
@@ -211,17 +212,80 @@ def test_rule_counts(spark, plain):
 def test_neighbours_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     rows = [(i, v.tolist()) for i, v in enumerate(rng.normal(size=(400, 12)).astype(np.float32))]
-    rows += [(400 + i, rows[0][1]) for i in range(30)] + [(900, None), (901, [0.0] * 12), (902, [float("nan")] * 12), (903, [None] * 12)]
+    rows += [(400 + i, rows[0][1]) for i in range(30)] + rows[:50] * 3 + [(None, rows[1][1])] + [(900, None), (901, [0.0] * 12), (902, [float("nan")] * 12), (903, [None] * 12)]
     got: dict[int, list] = {}
     frame = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>")
-    for r in neighbours.nearest(frame, F.col("vec_id") % 100 == 0).orderBy("query_id", "rank").collect():
+    for r in neighbours.nearest(frame, F.col("vec_id") % 100 == 0, share=1.0).orderBy("query_id", "rank").collect():
         got.setdefault(r["query_id"], []).append((r["score"], r["vec_id"]))
-    vectors = {i: np.array(v) for i, v in rows if i < 900}
+    vectors = {i: np.array(v) for i, v in rows if i is not None and i < 900}
+    assert neighbours.nearest(frame.limit(0), F.col("vec_id") % 100 == 0).count() == 0
     assert got.keys() == {0, 100, 200, 300, 400}
     for q, found in got.items():
         assert found == sorted((float(np.sqrt(((v - vectors[q]) ** 2).sum())), i) for i, v in vectors.items() if i != q)[:10]
 
 
+@pytest.mark.parametrize("length", [64, 384])
+def test_hashing_finds_nine_of_ten_neighbours(length):
+    # Random vectors are the hardest case: nothing is much nearer than the rest.
+    rng = np.random.default_rng(length)
+    rows = rng.normal(size=(6000, length)) * rng.uniform(0.5, 2, (6000, 1))
+    found = neighbours.Tables(rows).probe(rows[:60], 11)
+    assert found.shape[1] == 600
+    right = 0
+    for i, near in enumerate(found):
+        distance = ((rows - rows[i]) ** 2).sum(axis=1)
+        distance[i] = np.inf
+        right += len(set(np.argsort(distance)[:10].tolist()) & set(near.tolist()))
+    assert right >= 0.9 * 600
+
+
+def test_mix_keeps_rows_without_sources_and_columns_of_any_name(spark):
+    rows = [(i, "some words here", s, i, "x", 0.5) for i, s in enumerate([["a"], ["a", "b"], ["b", "a"], [], None, [None]] * 7)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source array<string>, whole int, mix_size string, row double")
+    plan, targets, sizes = mixing.plan_mix(docs)
+    assert sizes == {"a": 63, "b": 42, None: 63}
+    copies = mixing.with_copies(docs, plan)
+    assert copies.count() == len(rows)
+    got = mixing.mixed(docs)
+    assert got.schema == docs.schema and got.count() == copies.agg(F.sum("mix_copies")).first()[0]
+
+
+def test_scores_do_not_depend_on_how_rows_are_dealt(spark, docs):
+    trusted = docs.where("doc_id % 3 = 0")
+    found = []
+    for parts in (1, 7):
+        ratios = rules.log_ratios(rules.corpus_counts(trusted.repartition(parts)), rules.corpus_counts(docs.repartition(parts)))
+        found.append({r["doc_id"]: r["score"] for r in rules.judged(docs.repartition(parts), ratios).collect()})
+    assert found[0] == found[1] and len(set(found[0].values())) > 50
+    # The score by its definition, for one text.
+    text = docs.where("doc_id = 20").first()["text"].encode()
+    buckets = [rules._triples(Texts(np.frombuffer(text[i : i + 3], np.uint8), np.array([0, 3])))[0][0] for i in range(len(text) - 2)]
+    assert found[0][20] == pytest.approx(np.mean(ratios[buckets]), abs=1e-6)
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_names_of_special_tokens(name):
+    path = default_tokenizer(name)
+    texts = ["a<|endoftext|>b", "no name", " <|endoftext|> <|endoftext|>", "<|endoftext|", "x " * 50 + "<|endoftext|>"]
+    for names_are_text in (False, True):
+        plain = Tokenizer.from_file(path)
+        plain.encode_special_tokens = names_are_text
+        ids, edges = encoder(tokenizer_json(path), names_are_text).encode(texts_of(pa.array(texts)))
+        for i, text in enumerate(texts):
+            assert ids[edges[i] : edges[i + 1]].tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
+def test_one_document_of_a_token_table(spark, docs):
+    path = new_folder(spark, "test-one")
+    tokenfiles.write_tokens(docs.union(docs.where("doc_id = 20")), path, default_tokenizer("word_bpe_49k.json"), end_id=2)
+    whole = tokenfiles.read_tokens(spark, path)
+    one = tokenfiles.read_tokens(spark, path, only=20).collect()
+    assert len(one) == 2 and sorted(one) == sorted(whole.where("key = 20").collect())
+    spark.createDataFrame([("other", 2, bytearray(b""))], "dictionary string, width int, content binary").write.mode("overwrite").parquet(f"{path}/dictionary")
+    with pytest.raises(Exception, match="another dictionary"):
+        tokenfiles.read_tokens(spark, path).collect()
+
+
 def test_language_and_quality_on_held_out_documents(spark, sf_dir):
     got = language.document_languages(spark, sf_dir).join(spark.read.parquet(os.path.join(sf_dir, "documents.parquet")), "doc_id")
     right = got.where("held_out and lang is not null").agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0]
@@ -253,5 +317,9 @@ def test_pipeline_keeps_columns_until_packing(spark, sf_dir):
     assert [name for name, _ in corpus_pipeline.STAGES] == ["quality", "near copies", "personal data", "source mix", "packing"]
     some = docs.union(docs.limit(5))
     kept = corpus_pipeline.keep_one_copy(spark, some, sf_dir)
+    # Made-up texts of their own under one id, and the same without an id.
+    words = ["".join(chr(97 + i // 26**k % 26) for k in range(4)) for i in range(300)]
+    own = spark.createDataFrame([(i, " ".join(words[k : k + 100]), "en", "s", 1) for i in (-5, None) for k in (0, 0, 100, 200)], docs.schema)
+    assert corpus_pipeline.keep_one_copy(spark, own, sf_dir).groupBy("doc_id").count().orderBy("doc_id").collect() == [(None, 4), (-5, 3)]
     assert kept.columns == docs.columns and kept.count() == kept.select("doc_id").distinct().count()
     assert corpus_pipeline.run(spark, sf_dir).count() > 0
