@@ -32,3 +32,28 @@ def approx_quantiles(values: DataFrame, col: str, qs: Sequence[float], accuracy:
         F.element_at(F.array(*[F.lit(float(q)) for q in qs]), F.col("_i") + 1).alias("q"),
         F.col("songs").cast("double").alias("songs"),
     )
+
+
+def daily_user_sketches(df: DataFrame, user_col: str = "userId", log2_size: int = 14) -> DataFrame:
+    """``(day, users)``: one HyperLogLog sketch of distinct users per UTC day with events.
+
+    Sketches can be merged, so they answer for any days without the events.  A sketch takes at
+    most ``2 ** log2_size`` bytes, and its relative standard error is 1.04 / sqrt(2 ** log2_size).
+    """
+    rows = df.where(is_millis("ts")).groupBy(epoch_day("ts").alias("day"))
+    return rows.agg(F.hll_sketch_agg(user_col, log2_size).alias("users"))
+
+
+def users_over_ranges(sketches: DataFrame, lengths: Sequence[int]) -> DataFrame:
+    """``(last_day, days, users_estimate)`` for each length in days and each day with a sketch.
+
+    A user counts once however many of the range's days hold them.  Days without a sketch add nobody.
+    """
+    days = F.explode(F.array(*[F.lit(n) for n in lengths]))
+    parts = sketches.select("day", "users", days.alias("days"))
+    # A day belongs to the ranges that end on it or up to days - 1 later.
+    last_day = F.explode(F.sequence("day", F.date_add("day", F.col("days") - 1)))
+    parts = parts.select("days", "users", last_day.alias("last_day"))
+    ends = sketches.select(F.col("day").alias("last_day"))
+    merged = parts.join(ends, "last_day", "left_semi").groupBy("last_day", "days")
+    return merged.agg(F.hll_sketch_estimate(F.hll_union_agg("users")).alias("users_estimate"))

@@ -7,9 +7,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnkit.functions import is_millis, parse_user_id
 from churnkit.operators.cleaning import filter_events
 from churnkit.operators.engagement import MEASURES
 from churnkit.operators.evaluation import classification_metrics, confusion, ranking_quality, top_k_per_group
+from churnkit.operators.history import latest_before
+from churnkit.plans.common import raw_log
+from churnkit.plans.ingest import INGEST_EVENT_LINES_SQL, ingest_event_lines
 from churnkit.plans.users import USER_CHURN_FEATURES_SQL as _USERS_SQL, user_churn_features
 from churnkit.sources.tables import read_table
 
@@ -149,3 +153,30 @@ WITH f AS ({_USERS_SQL}),
 u AS ({" UNION ".join(f"SELECT run_id, model, '{n}' AS outcome, userId FROM churn_predictions WHERE {c}" for n, c in OUTCOMES.items())})
 SELECT run_id, model, outcome, count(*) AS users, {", ".join(f"avg({m}) AS {m}" for m in MEASURES)}
 FROM u LEFT JOIN f USING (userId) GROUP BY run_id, model, outcome"""
+
+
+def scores_with_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each stored score with the tier its user had when it was made, and since which event.
+
+    The history is the log and the valid landed events; an event counts by its own time,
+    whenever it arrived.
+    """
+    columns = [parse_user_id("userId").cast("bigint").alias("userId"), "ts", "level"]
+    history = raw_log(spark, tables_dir).select(*columns).union(ingest_event_lines(spark, tables_dir).select(*columns))
+    history = history.where(F.col("userId").isNotNull() & F.col("level").isNotNull() & is_millis("ts"))
+    scores = _scores(spark, tables_dir).withColumn("at", F.unix_millis("scored_at"))
+    tiers = latest_before(scores, history, "level").withColumnRenamed("found_ts", "tier_ts")
+    return scores.join(tiers, ["userId", "at"], "left").select("prediction_id", *RUN_KEYS, "userId", "level", "tier_ts")
+
+
+SCORES_WITH_TIER_SQL = rf"""
+WITH e AS (
+  SELECT regexp_replace(userId, '^\s+|\s+$', '', 'g') AS id, ts, level FROM listen_events
+  UNION ALL SELECT regexp_replace(userId, '^\s+|\s+$', '', 'g'), ts, level FROM ({INGEST_EVENT_LINES_SQL})
+),
+h AS (
+  SELECT CASE WHEN regexp_full_match(id, '[+-]?[0-9]+') THEN TRY_CAST(id AS INTEGER) END AS uid, ts, max(level) AS level
+  FROM e WHERE level IS NOT NULL AND ts >= 1000000000000 GROUP BY 1, 2
+)
+SELECT prediction_id, run_id, model, userId, h.level, h.ts AS tier_ts
+FROM churn_predictions ASOF LEFT JOIN h ON userId = uid AND epoch_us(scored_at) >= h.ts * 1000"""

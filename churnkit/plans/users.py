@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from churnkit.operators.engagement import COUNTERS, MEASURES, user_features
 from churnkit.operators.regions import with_region
 from churnkit.operators.sampling import key_split
-from churnkit.operators.sketches import approx_daily_users, approx_quantiles
+from churnkit.operators.sketches import approx_daily_users, approx_quantiles, daily_user_sketches, users_over_ranges
 from churnkit.operators.users import (
     activity_span,
     churn_by,
@@ -20,7 +20,9 @@ from churnkit.operators.users import (
     session_summary as session_summary_of,
 )
 from churnkit.plans.common import WORKING_LOG_CTE, working_log
-from churnkit.sources.tables import read_table
+from churnkit.sources import snapshots
+from churnkit.sources.storage import work_path
+from churnkit.sources.tables import log_fingerprint, read_table
 
 
 def user_churn_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -267,3 +269,15 @@ def user_churn_features_cutoff(spark: SparkSession, tables_dir: str) -> DataFram
 def session_gap_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sessions rebuilt from 30-minute gaps in activity, to check the log's own session ids."""
     return gap_sessions(working_log(spark, tables_dir))
+
+
+def active_users_by_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct users over the 7 and 28 days that end on each day of the log.
+
+    One sketch per day is stored when a log is first seen; every range is answered from these.
+    """
+    root = work_path(spark, tables_dir, "daily_users", log_fingerprint(spark, tables_dir))
+    if not snapshots.latest(spark, root):
+        snapshots.commit(spark, root, 1, {"sketches": daily_user_sketches(working_log(spark, tables_dir))})
+    sketches = snapshots.read_part(spark, root, snapshots.latest(spark, root), "sketches", "day date, users binary")
+    return users_over_ranges(sketches, (7, 28))
