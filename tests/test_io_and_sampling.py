@@ -96,3 +96,15 @@ def test_local_root_is_made_once_per_session(spark):
     first = _local_root(spark.sparkContext)
     assert os.path.isdir(first)
     assert _local_root(spark.sparkContext) == first
+
+
+def test_each_copy_is_drawn_on_its_own(spark):
+    from churnkit.operators.sampling import with_random_split
+
+    rows = spark.createDataFrame([(1, 25_000), (2, 1), (3, 0)], "id int, copies int")
+    parts = with_random_split(rows, copies="copies").groupBy("id", "split").sum("copies").collect()
+    found = {(r[0], r[1]): r[2] for r in parts}
+    assert found[1, "train"] + found[1, "test"] == 25_000
+    assert abs(found[1, "test"] - 5_000) < 4 * (0.16 * 25_000) ** 0.5
+    assert sum(n for (i, _), n in found.items() if i == 2) == 1
+    assert not any(i == 3 for i, _ in found)
