@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnkit.functions import is_millis, parse_user_id
+from churnkit.operators.caching import ROWS_PER_PARTITION
 
 # Every page name of the service's log, exactly as written.
 KNOWN_PAGES = (
@@ -46,13 +47,34 @@ RULES = (
 )
 
 
-def dedupe(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
+def _collapse(
+    df: DataFrame, cols: Sequence[str], collapse: Callable[[DataFrame], DataFrame], rows_per_task: int
+) -> DataFrame:
+    """Apply ``collapse``, an aggregate by ``cols``, in tasks that hold about ``rows_per_task`` rows.
+
+    An aggregate that finds few equal rows holds nearly all rows of its task, and a compressed
+    file has millions in one task.  A large table is therefore dealt by its values first.  Values
+    that fill a task alone are collapsed where they are read, which leaves one row per task.
+    """
+    # Spark normalises fractions before it groups by them, so it would deal them once more.
+    exact = [c for c, kind in df.select(*cols).dtypes if kind not in ("double", "float")]
+    if not exact or df.count() <= rows_per_task * df.sparkSession.sparkContext.defaultParallelism:
+        return collapse(df)
+    value = F.xxhash64(*exact)
+    sizes = df.groupBy(value.alias("value")).agg(F.count("*").alias("n"))
+    many = F.collect_list(F.when(F.col("n") > rows_per_task, F.col("value")))
+    total, often = sizes.agg(F.sum("n"), many).first()
+    dealt = collapse(df.where(~value.isin(often)).repartition(-(-total // rows_per_task), *exact))
+    return dealt.unionByName(collapse(df.where(value.isin(often)))) if often else dealt
+
+
+def dedupe(df: DataFrame, cols: Sequence[str] | None = None, rows_per_task: int = ROWS_PER_PARTITION) -> DataFrame:
     """One row per distinct row (nulls equal, text compared exactly).
 
-    A hash aggregate on all columns; duplicates collapse map-side before the
-    shuffle, so a row redelivered many times costs one row per task.
+    A task holds about ``rows_per_task`` rows however large the table is.
     """
-    return df.dropDuplicates(list(cols) if cols is not None else None)
+    keys = list(cols) if cols is not None else df.columns
+    return _collapse(df, keys, lambda rows: rows.dropDuplicates(keys), rows_per_task)
 
 
 def rule_violations(log: DataFrame) -> DataFrame:

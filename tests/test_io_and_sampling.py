@@ -108,3 +108,14 @@ def test_each_copy_is_drawn_on_its_own(spark):
     assert abs(found[1, "test"] - 5_000) < 4 * (0.16 * 25_000) ** 0.5
     assert sum(n for (i, _), n in found.items() if i == 2) == 1
     assert not any(i == 3 for i, _ in found)
+
+
+def test_large_logs_are_compared_in_small_tasks(spark, odd_dir):
+    from churnkit.operators.quality import dedupe
+
+    log = read_table(spark, odd_dir, "listen_events")
+    log = log.union(log.limit(1).withColumn("_", F.explode(F.array_repeat(F.lit(1), 3_000))).drop("_"))
+    assert log.count() > 100 * spark.sparkContext.defaultParallelism
+    whole, dealt = dedupe(log), dedupe(log, rows_per_task=100)
+    assert "REPARTITION_BY_NUM" in dealt._jdf.queryExecution().executedPlan().toString()
+    assert whole.count() == dealt.count() and dealt.exceptAll(whole).count() == 0
