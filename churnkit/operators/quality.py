@@ -77,15 +77,16 @@ def dedupe(df: DataFrame, cols: Sequence[str] | None = None, rows_per_task: int
     return _collapse(df, keys, lambda rows: rows.dropDuplicates(keys), rows_per_task)
 
 
-def rule_violations(log: DataFrame) -> DataFrame:
+def rule_violations(log: DataFrame, rows_per_task: int = ROWS_PER_PARTITION) -> DataFrame:
     """Rows breaking each data-quality rule, one row per rule (0 when none break it).
 
     One aggregate over distinct rows with their multiplicity: rules are functions of
     the row, so each distinct row contributes its multiplicity to the rules it breaks,
-    and ``repeated`` is the sum of multiplicities minus one.
+    and ``repeated`` is the sum of multiplicities minus one.  A task holds about
+    ``rows_per_task`` rows however large the log is.
     """
     cols = log.columns
-    grouped = log.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    grouped = _collapse(log, cols, lambda rows: rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")), rows_per_task)
     uid, page, sess, ts = F.col("userId"), F.col("page"), F.col("sessionId"), F.col("ts")
     n = F.col("_n")
     checks = {

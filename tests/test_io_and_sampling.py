@@ -111,7 +111,7 @@ def test_each_copy_is_drawn_on_its_own(spark):
 
 
 def test_large_logs_are_compared_in_small_tasks(spark, odd_dir):
-    from churnkit.operators.quality import dedupe
+    from churnkit.operators.quality import dedupe, rule_violations
 
     log = read_table(spark, odd_dir, "listen_events")
     log = log.union(log.limit(1).withColumn("_", F.explode(F.array_repeat(F.lit(1), 3_000))).drop("_"))
@@ -119,3 +119,4 @@ def test_large_logs_are_compared_in_small_tasks(spark, odd_dir):
     whole, dealt = dedupe(log), dedupe(log, rows_per_task=100)
     assert "REPARTITION_BY_NUM" in dealt._jdf.queryExecution().executedPlan().toString()
     assert whole.count() == dealt.count() and dealt.exceptAll(whole).count() == 0
+    assert sorted(rule_violations(log).collect()) == sorted(rule_violations(log, rows_per_task=100).collect())
