@@ -28,6 +28,17 @@ def cached(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) ->
 ROWS_PER_PARTITION = 250_000
 
 
+def dealt(df: DataFrame, rows: int, *keys: str, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+    """Bring equal ``keys`` together in partitions of about ``rows_per_partition`` of the ``rows`` rows.
+
+    Adaptive execution merges partitions by their compressed size.  Rows of a few numbers
+    compress so well that a task then sorts millions of them at once; a partition count that is
+    asked for stays.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(max(cores, -(-int(rows) // rows_per_partition)), *keys)
+
+
 def right_sized(df: DataFrame, rows: int, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
     """Give a table about ``rows / rows_per_partition`` partitions, at least one per core.
 

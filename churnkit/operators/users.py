@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnkit.functions import epoch_day, is_millis
+from churnkit.operators.caching import dealt
 
 
 def _known_users(df: DataFrame, user_col: str) -> DataFrame:
@@ -213,6 +214,7 @@ def gap_sessions(df: DataFrame, gap_ms: int = 1_800_000, user_col: str = "userId
     """
     keys = [user_col, "_day"]
     rows = _known_users(df, user_col).where(is_millis("ts")).select(user_col, session_col, "ts", epoch_day("ts").alias("_day"))
+    rows = dealt(rows, df.count(), *keys)
     in_order, by_day = Window.partitionBy(*keys).orderBy("ts"), Window.partitionBy(user_col).orderBy("_day")
     last = rows.groupBy(*keys).agg(F.max("ts").alias("_last")).withColumn("_before", F.lag("_last").over(by_day))
     idle = F.col("ts") - F.coalesce(F.lag("ts").over(in_order), "_before")

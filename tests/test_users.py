@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from churnkit.operators import caching
 from churnkit.operators.regions import with_region
 from churnkit.operators.users import cutoff_labels, funnel_counts, gap_sessions
 
@@ -50,3 +51,9 @@ def test_region_table_may_be_large(spark):
     regions = spark.range(10_001).selectExpr("cast(id as string) state", "'West' region")
     places = spark.createDataFrame([("Somewhere, 7-8",), ("Nowhere",)], "location string")
     assert {r["location"]: r["region"] for r in with_region(places, regions).collect()} == {"Somewhere, 7-8": "West", "Nowhere": None}
+
+
+def test_tasks_of_sessions_are_sized_by_events(spark, monkeypatch):
+    monkeypatch.setattr(caching.dealt, "__kwdefaults__", {"rows_per_partition": 2})
+    log = spark.range(1_000).selectExpr("cast(id % 9 as int) userId", "id sessionId", f"{T0} + id ts")
+    assert "500), REPARTITION_BY_NUM" in gap_sessions(log)._jdf.queryExecution().executedPlan().toString()
