@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnkit.functions import epoch_day, is_millis
+from churnkit.operators.caching import dealt
 from churnkit.operators.users import churn_labels
 
 DAY_MS = 86_400_000
@@ -46,17 +47,20 @@ def action_rates(df: DataFrame) -> DataFrame:
     )
 
 
-def page_transitions(df: DataFrame, labels: DataFrame) -> DataFrame:
+def page_transitions(df: DataFrame, labels: DataFrame, most: int | None = None) -> DataFrame:
     """How often one page follows another within a session, for churned and staying users.
 
     ``df`` holds each event once, with ``itemInSession``; ``labels`` is ``churn_labels`` of the log.
+    ``most`` is a known upper bound of its rows, by which tasks are sized; without it they are counted.
     Steps from one day to the next come from each day's first and last event.
     """
     keys = ["userId", "sessionId"]
     order = F.struct("ts", "itemInSession", "page")
-    rows = _timed(df).where("page is not null").select(*keys, "page", order.alias("at"), epoch_day("ts").alias("day"))
-    following = F.lead("page").over(Window.partitionBy(*keys, "day").orderBy("at"))
-    within = rows.select("userId", "page", following.alias("next_page"))
+    rows = _timed(df).where("page is not null").select(*keys, order.alias("at"), epoch_day("ts").alias("day"))
+    # Both uses need the same columns, so that Spark deals the rows once.
+    rows = dealt(rows, df.count() if most is None else most, *keys, "day")
+    following = F.lead("at.page").over(Window.partitionBy(*keys, "day").orderBy("at"))
+    within = rows.select("userId", F.col("at.page").alias("page"), following.alias("next_page"))
     days = rows.groupBy(*keys, "day").agg(F.min("at").alias("first"), F.max("at").alias("last"))
     tomorrow = F.lead("first.page").over(Window.partitionBy(*keys).orderBy("day"))
     across = days.select("userId", F.col("last.page").alias("page"), tomorrow.alias("next_page"))

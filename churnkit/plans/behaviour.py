@@ -26,8 +26,8 @@ FROM t JOIN g USING (churned) GROUP BY churned, page"""
 
 def page_transitions_by_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which page follows which within a session, for churned and staying users."""
-    log = with_parsed_user_id(dedupe(raw_log(spark, tables_dir)))
-    return page_transitions(log, labels_of(working_log(spark, tables_dir)))
+    log = raw_log(spark, tables_dir)
+    return page_transitions(with_parsed_user_id(dedupe(log)), labels_of(working_log(spark, tables_dir)), log.count())
 
 
 PAGE_TRANSITIONS_BY_CHURN_SQL = "WITH " + WORKING_LOG_CTE + r""",

@@ -40,3 +40,10 @@ def test_users_count_only_while_seen(spark):
     ]
     got = survival_curve(spark.createDataFrame(rows, "userId int, registration bigint, ts bigint, churn int"))
     assert sorted(tuple(r) for r in got.collect()) == [(2, 2, 1, 0.5), (5, 2, 1, 0.25)]
+
+
+def test_tasks_are_sized_by_events(spark):
+    log = spark.createDataFrame([(1, 5, T0, 0, "Home")], "userId int, sessionId bigint, ts bigint, itemInSession bigint, page string")
+    labels = spark.createDataFrame([(1, 1)], "userId int, churned int")
+    plan = page_transitions(log, labels, most=100_000_000)._jdf.queryExecution().executedPlan().toString()
+    assert "400), REPARTITION_BY_NUM" in plan
