@@ -209,7 +209,7 @@ def _full_sets(docs: DataFrame, keys: DataFrame, length: int) -> DataFrame:
 
 
 def _frequencies(docs: DataFrame, length: int) -> np.ndarray:
-    """About how often the shingles of each counter occur, from a quarter of the texts."""
+    """How often the shingles of each counter occur, up to 65,535."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << _COUNTER_BITS, np.uint32)
@@ -227,9 +227,8 @@ def _frequencies(docs: DataFrame, length: int) -> np.ndarray:
         return pa.table([parts["part"][:1], pa.array([np.minimum(total, 65535).astype(np.uint16).tobytes()], pa.binary())], ["part", "counts"])
 
     kind = "part int, counts binary"
-    some = docs.where(F.pmod(F.xxhash64("key"), F.lit(4)) == 0).select("text")
     out = np.zeros(1 << _COUNTER_BITS, np.uint16).reshape(-1, _COUNTERS_TOGETHER)
-    for r in some.mapInArrow(count, kind).groupBy("part").applyInArrow(add, kind).collect():
+    for r in docs.select("text").mapInArrow(count, kind).groupBy("part").applyInArrow(add, kind).collect():
         out[r["part"]] = np.frombuffer(r["counts"], np.uint16)
     return out.ravel()
 

@@ -323,3 +323,8 @@ def test_pipeline_keeps_columns_until_packing(spark, sf_dir):
     assert corpus_pipeline.keep_one_copy(spark, own, sf_dir).groupBy("doc_id").count().orderBy("doc_id").collect() == [(None, 4), (-5, 3)]
     assert kept.columns == docs.columns and kept.count() == kept.select("doc_id").distinct().count()
     assert corpus_pipeline.run(spark, sf_dir).count() > 0
+
+
+def test_shingles_are_counted_in_all_texts(spark):
+    docs = spark.createDataFrame([(i, "made up words") for i in range(40)], "key bigint, text string")
+    assert nearcopies._frequencies(docs, 3).max() == 40
